@@ -17,8 +17,12 @@ from tickflow.functions.paths import path_date_parts as parts_expr
 from tickflow.functions.time import epoch_ms_to_timestamp as to_ts
 from tickflow.functions.time import utc_date
 from tickflow.operators import annotate, candles, decode, ordering, profile, quality, settings, trades
-from tickflow.plans import tables
+from tickflow.config import STORAGE
+from tickflow.plans import jobs, tables
 from tickflow.plans.warehouse import Warehouse
+from tickflow.session import checkpoint_root, run_dir
+from tickflow.sources import csv_lake, feed
+from tickflow.sources.lake import TradeLake, batch_rows_as_lake_rows
 
 # ---------------------------------------------------------------- layers
 
@@ -202,8 +206,6 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     Minute candles are computed once and checkpointed; the hourly candles are
     rolled up from them rather than recomputed from every trade.
     """
-    from tickflow.session import checkpoint_root
-
     checkpoint_root(spark)
     loaded = loaded_trades(spark, root)
     stg = trades.stage_trades(loaded)
@@ -291,3 +293,125 @@ def enabled_symbol_trades(spark: SparkSession, root: str) -> DataFrame:
     return settings.enabled_symbol_trades(lines, tables.symbol_settings(spark, root)).select(
         "symbol", "id", "price", "qty", "quoteQty", "time", "isBuyerMaker", "isBestMatch",
         "tick_volume", "tick_direction", "filename")
+
+
+# ---------------------------------------------------------------- sources and sinks
+
+
+LAKE_ROW_COLUMNS = ["symbol", "year", "month", "day", "id", "price", "qty", "quoteQty", "time",
+                    "isBuyerMaker", "isBestMatch", "tick_volume", "tick_direction"]
+
+
+def trade_feed_source(spark: SparkSession, root: str) -> DataFrame:
+    """Landed responses of enabled pairs, read through the feed source (one unit per pair)."""
+    pairs = [r.symbol for r in settings.enabled_pairs(tables.symbol_settings(spark, root)).collect()]
+    return feed.read_feed(spark, tables.table_path(root, tables.LANDED_RESPONSES), pairs)
+
+
+def daily_csv_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Processed trades written as headed CSV per UTC day and pair, read back."""
+    path = f"{run_dir(spark, 'daily-csv')}/trades"
+    csv_lake.write_daily_csv(processed_trades(spark, root), path)
+    return csv_lake.read_daily_csv(spark, path).select(
+        "symbol", "year", "month", "day", "id", "price", "qty", "quoteQty", "time", "isBuyerMaker",
+        "isBestMatch", "tick_volume", "tick_direction")
+
+
+def _lake_from_lines(spark: SparkSession, root: str, name: str) -> TradeLake:
+    lake = TradeLake(spark, f"{run_dir(spark, name)}/lake", STORAGE.partition_by)
+    lake.import_lines(tables.lake_lines(spark, root))
+    return lake
+
+
+def _batch_rows(spark: SparkSession, root: str) -> DataFrame:
+    return batch_rows_as_lake_rows(processed_trades(spark, root))
+
+
+def partition_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """The lake after each batch replaced the day-and-pair partitions it touches."""
+    lake = _lake_from_lines(spark, root, "replace-lake")
+    lake.replace(_batch_rows(spark, root))
+    return lake.read().select(*LAKE_ROW_COLUMNS)
+
+
+def partition_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The lake after upserting every accepted batch (highest batch wins)."""
+    lake = _lake_from_lines(spark, root, "merge-lake")
+    lake.merge(_batch_rows(spark, root))
+    return lake.read().select(*LAKE_ROW_COLUMNS)
+
+
+def lake_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The lake rewritten with each (symbol, id) once."""
+    lake = _lake_from_lines(spark, root, "compact-lake")
+    lake.compact()
+    return lake.read().select("symbol", "id", "year", "month", "day", "price", "qty", "quoteQty",
+                              "time", "isBuyerMaker", "isBestMatch", "tick_volume", "tick_direction")
+
+
+def _trades_store(spark: SparkSession, path: str) -> TradeLake:
+    loaded_schema = trades.load_trades(
+        spark.createDataFrame([], "id BIGINT, price DOUBLE, qty DOUBLE, quoteQty DOUBLE, time TIMESTAMP, "
+                                  "isBuyerMaker BOOLEAN, isBestMatch BOOLEAN, tick_volume DOUBLE, "
+                                  "tick_direction DOUBLE, filename STRING")).schema
+    return TradeLake(spark, path, STORAGE.partition_by, loaded_schema, ["filename", "id"])
+
+
+def partitioned_sink(spark: SparkSession, root: str) -> DataFrame:
+    """The loaded trades stored as Parquet partitioned by the configured keys, read back."""
+    store = _trades_store(spark, f"{run_dir(spark, 'partitioned-sink')}/trades")
+    store.write_all(loaded_trades(spark, root))
+    return store.read().select(*trades.TRADES_COLUMNS)
+
+
+def read_partitioned_lake(spark: SparkSession, root: str,
+                          symbols: tuple[str, ...] = ("KRO-USDK", "VEX-USDK"),
+                          start: tuple[int, int, int] = (2024, 5, 1),
+                          end: tuple[int, int, int] = (2024, 5, 7)) -> DataFrame:
+    """Chosen pairs and path dates of the partitioned trades, reading only matching folders."""
+    store = _trades_store(spark, f"{run_dir(spark, 'partitioned-read')}/trades")
+    store.write_all(loaded_trades(spark, root))
+    return store.read_range(list(symbols), start, end).select(*trades.TRADES_COLUMNS)
+
+
+def collect_and_store(spark: SparkSession, root: str) -> DataFrame:
+    """Responses decoded, rejects quarantined, trades merged into the lake; trades stored per batch."""
+    base = run_dir(spark, "collect")
+    lake = TradeLake(spark, f"{base}/lake", STORAGE.partition_by)
+    lake.import_lines(tables.lake_lines(spark, root))
+    rejects = jobs.quarantine(spark, f"{base}/quarantine")
+    report = jobs.collect_and_store(tables.landed_responses(spark, root), lake, rejects)
+    return report.checkpoint()
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Tables reloaded, view published, marts rebuilt; the 32-check quality report."""
+    return jobs.refresh_warehouse(tables.lake_lines(spark, root), Warehouse(spark)).report
+
+
+def range_backfill(spark: SparkSession, root: str, start_ms: int = 1714521600000,
+                   end_ms: int = 1715126400000) -> DataFrame:
+    """Trades of backfill-enabled pairs in [start, end) merged into a target lake, with batch numbers."""
+    target = TradeLake(spark, f"{run_dir(spark, 'backfill')}/lake", STORAGE.partition_by,
+                       jobs.BACKFILL_STORED)
+    out = jobs.range_backfill(tables.lake_lines(spark, root), tables.symbol_settings(spark, root),
+                              target, start_ms, end_ms)
+    return out.select("symbol", "id", "batch_no", "time", "price", "qty", "tick_volume",
+                      "tick_direction")
+
+
+def incremental_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Minute candles kept current by recomputing only the days and pairs a merge changed."""
+    base = run_dir(spark, "incremental")
+    lake = TradeLake(spark, f"{base}/lake", STORAGE.partition_by)
+    lake.import_lines(tables.lake_lines(spark, root))
+    minute = jobs.candle_store(spark, f"{base}/minute", "trading_minute")
+    hourly = jobs.candle_store(spark, f"{base}/hourly", "trading_hour")
+    stg = trades.positive_price_filter(lake.read()).withColumnRenamed("time", "traded_at")
+    m = jobs.with_bucket_date(candles.candles(stg, "1m", "trading_minute"), "trading_minute")
+    minute.write_all(m)
+    hourly.write_all(jobs.with_bucket_date(
+        candles.rollup_candles(minute.read(), "1h", "trading_minute", "trading_hour"), "trading_hour"))
+    out = jobs.incremental_minute_marts(lake, _batch_rows(spark, root), minute, hourly)
+    return out.select("symbol", "trading_minute", "open", "high", "low", "close", "volume",
+                      "trade_count")
