@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import tick_direction as direction_expr
-from tickflow.functions.numbers import tick_volume as volume_expr
 from tickflow.functions.paths import make_date_or_null, partition_path as path_expr
 from tickflow.functions.paths import path_date_parts as parts_expr
 from tickflow.functions.time import epoch_ms_to_timestamp as to_ts
@@ -23,6 +22,7 @@ from tickflow.plans.warehouse import Warehouse
 from tickflow.session import checkpoint_root, run_dir
 from tickflow.sources import csv_lake, feed
 from tickflow.sources.lake import TradeLake, batch_rows_as_lake_rows
+from tickflow.streaming import ingest, live_candles
 
 # ---------------------------------------------------------------- layers
 
@@ -415,3 +415,55 @@ def incremental_marts(spark: SparkSession, root: str) -> DataFrame:
     out = jobs.incremental_minute_marts(lake, _batch_rows(spark, root), minute, hourly)
     return out.select("symbol", "trading_minute", "open", "high", "low", "close", "volume",
                       "trade_count")
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_source(root: str, name: str) -> str:
+    # A file stream needs a directory or a pattern; this pattern matches the table's file.
+    return f"{root.rstrip('/')}/{name}*.parquet"
+
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The lake after landed responses, read as a stream, were merged micro-batch by micro-batch."""
+    base = run_dir(spark, "stream-ingest")
+    lake = TradeLake(spark, f"{base}/lake", STORAGE.partition_by)
+    lake.import_lines(tables.lake_lines(spark, root))
+    rejects = jobs.quarantine(spark, f"{base}/quarantine")
+    stream = ingest.read_response_stream(spark, _stream_source(root, tables.LANDED_RESPONSES))
+    ingest.start_response_ingest(stream, lake, rejects, f"{base}/checkpoint").awaitTermination()
+    return lake.read().select(*LAKE_ROW_COLUMNS)
+
+
+def tick_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Live trades stored once each in the day-and-pair lake."""
+    base = run_dir(spark, "tick-ingest")
+    store = ingest.tick_store(spark, f"{base}/ticks")
+    stream = ingest.read_tick_stream(spark, _stream_source(root, tables.TICK_STREAM))
+    ingest.start_tick_ingest(stream, store, f"{base}/checkpoint").awaitTermination()
+    return store.read().select("symbol", "trade_id", "price", "qty", "traded_at", "buyer_maker",
+                               "tick_volume", "tick_direction", "received_at", "year", "month", "day")
+
+
+def _live_candles(spark: SparkSession, root: str) -> live_candles.LiveCandles:
+    base = run_dir(spark, "live-candles")
+    job = live_candles.LiveCandles(spark, f"{base}/out")
+    stream = ingest.read_tick_stream(spark, _stream_source(root, tables.TICK_STREAM))
+    job.start(stream, f"{base}/checkpoint").awaitTermination()
+    return job
+
+
+def stream_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Closed one-minute live candles per pair."""
+    return _live_candles(spark, root).candles()
+
+
+def candle_lookback(spark: SparkSession, root: str) -> DataFrame:
+    """The latest 1,000 live minute candles per pair."""
+    return _live_candles(spark, root).lookback()
+
+
+def stream_late_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Live trades that arrived too late for their candle."""
+    return _live_candles(spark, root).late_trades()
