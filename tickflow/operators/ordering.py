@@ -5,7 +5,8 @@ pair would put a hot pair in one task, so :func:`rank_within` range-
 partitions on (pair, order keys, random salt) -- the salt spreads even a
 group of identical rows over many tasks -- numbers rows inside each sorted
 range, and adds the count of the pair's rows in earlier ranges, taken from
-a small per-range count table.
+a small per-range count table.  The sorted, numbered rows are checkpointed
+once, so both passes see the same ranges even after an executor is lost.
 
 Top-k reports use ``dense_rank``/``row_number`` filters, which Spark plans as
 ``WindowGroupLimit``: each task keeps its own best k before the shuffle.
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.session import checkpoint_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -26,10 +29,13 @@ def rank_within(df: DataFrame, group: str, order: list[str], rank_col: str = "ra
     Rows tied on every order key get consecutive numbers in arbitrary order,
     which only matters if they differ outside the key.
     """
+    checkpoint_root(df.sparkSession)
     salted = df.withColumn("_salt", F.rand(seed))
     keys = [group, *order, "_salt"]
     ranged = salted.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    rows = ranged.withColumn("_row", F.monotonically_increasing_id()) \
+    # Freeze the sorted, numbered rows once (reliable checkpoint): the counts
+    # and the numbering must see the same ranges, salts and row ids.
+    rows = ranged.withColumn("_row", F.monotonically_increasing_id()).checkpoint() \
                  .withColumn("_part", F.shiftright("_row", _ROW_BITS))
     counts = rows.groupBy("_part", group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
