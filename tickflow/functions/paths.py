@@ -20,10 +20,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group_or_null(c: Column, pattern: str, idx: int) -> Column:
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, idx))
-
-
 def normalize_symbol(symbol: Column | str) -> Column:
     """Trim surrounding white space (spaces, tabs, newlines) and upper-case."""
     return F.upper(F.regexp_replace(_col(symbol), r"^\s+|\s+$", ""))
@@ -39,19 +35,44 @@ def path_symbol(symbol: Column | str) -> Column:
     return F.lower(_col(symbol))
 
 
+_SUFFIX = "_trades.csv"
+
+
+def _file_name(filename: Column) -> Column:
+    return F.substring_index(filename, "/", -1)
+
+
+def _pair_part(name: Column) -> Column:
+    """``<pair>`` of ``<pair>_trades.csv``; NULL when the name has another form."""
+    n = F.length(name) - F.lit(len(_SUFFIX))
+    return F.when(name.endswith(_SUFFIX) & (n > 0), F.substring(name, F.lit(1), n))
+
+
 def symbol_from_filename(filename: Column | str) -> Column:
-    """Upper-cased pair from a lake file name; NULL when the name does not fit."""
-    return F.upper(_group_or_null(_col(filename), LAKE_NAME_PATTERN, 1))
+    """Upper-cased pair from a lake file name; NULL when the name does not fit.
+
+    Equivalent to ``LAKE_NAME_PATTERN`` but built from cheap string cuts, so
+    no regular expression scans the whole path of every row.
+    """
+    return F.upper(_pair_part(_file_name(_col(filename))))
 
 
 def path_date_parts(filename: Column | str) -> dict[str, Column]:
-    """Integer year, month and day of a lake path; NULLs when the path does not match."""
+    """Integer year, month and day of a lake path; NULLs when the path does not match.
+
+    Equivalent to ``LAKE_PATH_PATTERN``: the last four path segments must be
+    ``YYYY``, ``MM``, ``DD`` and ``<pair>_trades.csv``, after at least one
+    earlier segment.  Only those short segments are matched.
+    """
     c = _col(filename)
-    return {
-        "year": _group_or_null(c, LAKE_PATH_PATTERN, 1).cast("int"),
-        "month": _group_or_null(c, LAKE_PATH_PATTERN, 2).cast("int"),
-        "day": _group_or_null(c, LAKE_PATH_PATTERN, 3).cast("int"),
-    }
+    tail = F.substring_index(c, "/", -4)
+    seg = F.split(tail, "/")
+    y, m, d = (F.try_element_at(seg, F.lit(i)) for i in (1, 2, 3))
+    ok = ((F.length(c) > F.length(tail)) & (F.size(seg) == 4)
+          & y.rlike("^[0-9]{4}$") & m.rlike("^[0-9]{2}$") & d.rlike("^[0-9]{2}$")
+          & _pair_part(F.try_element_at(seg, F.lit(4))).isNotNull())
+    return {"year": F.when(ok, y).cast("int"), "month": F.when(ok, m).cast("int"),
+            "day": F.when(ok, d).cast("int")}
 
 
 def make_date_or_null(year: Column | str, month: Column | str, day: Column | str) -> Column:
