@@ -77,3 +77,41 @@ def batch_sizes(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """Per accepted batch, the number of trades in its array (0 for an empty array)."""
     return accepted_responses(responses, dedupe).select(
         "batch_id", "symbol", F.size("trades").cast("long").alias("stored"))
+
+
+# Reference SQL (DuckDB): one row per batch with its acceptance verdict.
+ACCEPTED_RESPONSES_CTE = """
+resp AS (SELECT DISTINCT ON (batch_id) batch_id, symbol, requested_at, status, body FROM landed_responses),
+typed AS (SELECT *, CASE WHEN status = 200 AND body IS NOT NULL AND json_valid(body)
+                         THEN json_type(body) END AS jt FROM resp),
+acc AS (
+  SELECT batch_id, symbol, requested_at, status, body,
+         CASE WHEN jt = 'ARRAY'
+              THEN coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'),
+                                                         lambda x: json_type(x) = 'OBJECT')), true)
+              ELSE false END AS accepted
+  FROM typed)"""
+
+# Reference SQL (DuckDB): accepted bodies exploded to wire trades.
+DECODED_CTE = ACCEPTED_RESPONSES_CTE + """,
+arr AS (SELECT batch_id, symbol,
+               from_json(body, '[{"id":"BIGINT","price":"VARCHAR","qty":"VARCHAR","quoteQty":"VARCHAR",
+                                  "time":"BIGINT","isBuyerMaker":"BOOLEAN","isBestMatch":"BOOLEAN"}]') AS trades
+        FROM acc WHERE accepted),
+dec AS (
+  SELECT batch_id, symbol, CAST(i - 1 AS INTEGER) AS pos, trades[i].id AS id, trades[i].price AS price,
+         trades[i].qty AS qty, trades[i].quoteQty AS quoteQty, trades[i].time AS time,
+         trades[i].isBuyerMaker AS isBuyerMaker, trades[i].isBestMatch AS isBestMatch
+  FROM (SELECT *, generate_subscripts(trades, 1) AS i FROM arr))"""
+
+# Reference SQL: decoded wire trades.
+DECODE_RESPONSES_SQL = "WITH " + DECODED_CTE + """
+SELECT batch_id, symbol, pos, id, price, qty, quoteQty, time, isBuyerMaker, isBestMatch FROM dec
+"""
+
+# Reference SQL: the quarantine of unusable responses.
+RESPONSE_REJECTS_SQL = "WITH " + ACCEPTED_RESPONSES_CTE + """
+SELECT batch_id, symbol, status,
+       CASE WHEN status IS NULL OR status <> 200 THEN 'http_status' ELSE 'bad_body' END AS reason
+FROM acc WHERE NOT accepted
+"""

@@ -43,3 +43,19 @@ SELECT upper(regexp_extract(filename, '([^/]+)_trades\.csv$', 1)) AS symbol,
        CAST(epoch_ms(max(time)) - epoch_ms(min(time)) AS BIGINT) AS span_ms
 FROM lake_trades GROUP BY ALL
 """
+
+
+def _batch_summary_sql() -> str:
+    from tickflow.operators.decode import DECODED_CTE
+
+    return "WITH " + DECODED_CTE + """
+SELECT batch_id, symbol, CAST(count(*) AS BIGINT) AS trade_count,
+       epoch_ms(first(time ORDER BY pos)) AT TIME ZONE 'UTC' AS first_time,
+       epoch_ms(last(time ORDER BY pos)) AT TIME ZONE 'UTC' AS last_time,
+       last(time ORDER BY pos) - first(time ORDER BY pos) AS span_ms
+FROM dec GROUP BY batch_id, symbol
+"""
+
+
+# Reference SQL: per accepted, non-empty batch, count and first/last element times.
+BATCH_SUMMARY_SQL = _batch_summary_sql()

@@ -123,3 +123,49 @@ SELECT upper(regexp_extract(filename, '([^/]+)_trades\.csv$', 1)) AS symbol,
 FROM lake_trades
 WHERE time >= to_timestamp(1716163200)
 """
+
+
+def _processed_sql(select: str) -> str:
+    from tickflow.operators.decode import DECODED_CTE
+
+    return "WITH " + DECODED_CTE + """,
+proc AS (
+  SELECT batch_id, pos, symbol, id, CAST(price AS DOUBLE) AS price, CAST(qty AS DOUBLE) AS qty,
+         CAST(quoteQty AS DOUBLE) AS quoteQty, time AS time_ms,
+         epoch_ms(time) AT TIME ZONE 'UTC' AS time, isBuyerMaker, isBestMatch,
+         CAST(price AS DOUBLE) * CAST(qty AS DOUBLE) AS tick_volume,
+         CAST(CASE WHEN isBuyerMaker THEN -1 WHEN NOT isBuyerMaker THEN 1 END AS INTEGER) AS tick_direction,
+         CAST(year(epoch_ms(time)) AS INTEGER) AS year, CAST(month(epoch_ms(time)) AS INTEGER) AS month,
+         CAST(day(epoch_ms(time)) AS INTEGER) AS day
+  FROM dec)
+""" + select
+
+
+# Reference SQL: decoded trades typed, with notional and direction.
+PROCESS_TRADES_SQL = _processed_sql("""
+SELECT batch_id, pos, symbol, id, price, qty, quoteQty, time, isBuyerMaker, isBestMatch, tick_volume,
+       tick_direction FROM proc""")
+
+# Reference SQL: decoded decimal texts as doubles.
+CAST_NUMBERS_SQL = _processed_sql("SELECT batch_id, pos, price, qty, quoteQty FROM proc")
+
+# Reference SQL: notional value of decoded trades.
+TICK_VOLUME_SQL = _processed_sql("SELECT batch_id, pos, tick_volume FROM proc")
+
+# Reference SQL: taker side of decoded trades.
+TICK_DIRECTION_SQL = _processed_sql("SELECT batch_id, pos, tick_direction FROM proc")
+
+# Reference SQL: wire times as instants.
+EPOCH_MS_TO_TIMESTAMP_SQL = _processed_sql("SELECT batch_id, pos, time_ms, time AS traded_at FROM proc")
+
+# Reference SQL: processed trades written per day and pair and read back.
+DAILY_CSV_SINK_SQL = _processed_sql("""
+SELECT symbol, year, month, day, id, price, qty, quoteQty, time, isBuyerMaker, isBestMatch, tick_volume,
+       tick_direction FROM proc""")
+
+# Reference SQL: the daily lake path of each processed trade.
+PARTITION_PATH_SQL = _processed_sql("""
+SELECT batch_id, pos, year, month, day,
+       CASE WHEN time_ms IS NOT NULL
+            THEN strftime(epoch_ms(time_ms), 'raw/trades/%Y/%m/%d/') || lower(symbol) || '_trades.csv' END AS path
+FROM proc""")
