@@ -169,9 +169,13 @@ class TradeLake:
                 F.max_by(value, F.struct(*order_cols)).alias("_r")).select("_r.*")
         else:
             incoming = batch_rows.select(*self.columns).dropDuplicates(self.key)
-        lake = self.read()
+        # The batch side is small next to the lake and feeds several steps, so
+        # it is materialised once: incoming rows and the lake rows they match.
+        base = self._staging_path()
+        incoming = self._stage(incoming, f"{base}/incoming", False)
         keys = incoming.select(*self.key)
-        matched = lake.join(keys, self.key, "left_semi")
+        lake = self.read()
+        matched = self._stage(lake.join(keys, self.key, "left_semi"), f"{base}/matched", False)
         if version:
             stored_batches = matched.where(F.col(version).isNotNull())
             winners = incoming.unionByName(stored_batches).groupBy(*self.key).agg(
