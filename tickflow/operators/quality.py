@@ -101,6 +101,47 @@ def run_checks(df: DataFrame, checks: list[Check], within: str = "symbol") -> Da
     return out
 
 
+def _condition(check: Check, col: Column) -> Column:
+    return col.isNull() if check.check == NOT_NULL else (col <= 0)
+
+
+def layered_checks(base: DataFrame, base_checks: list[Check], derived: dict[str, Column],
+                   keep: Column, derived_checks: list[Check], within: str = "symbol") -> DataFrame:
+    """Checks of a table and of a layer derived from it (rows where ``keep``, columns ``derived``).
+
+    Both layers are counted in one aggregation pass, and every uniqueness
+    check in one grouped pass, instead of one scan per layer and check.  A
+    derived uniqueness column must be the base column of the same name.
+    """
+    cols = {f"b_{c}": F.col(c) for c in {c.column for c in base_checks}}
+    cols.update({f"d_{c}": derived[c] for c in {c.column for c in derived_checks}})
+    df = base.select(F.col(within).alias("_g"), keep.alias("_keep"),
+                     *[e.alias(n) for n, e in cols.items()])
+    row_base = [c for c in base_checks if c.check != UNIQUE]
+    row_derived = [c for c in derived_checks if c.check != UNIQUE]
+    exprs = ([F.count_if(_condition(c, F.col(f"b_{c.column}"))) for c in row_base]
+             + [F.count_if(F.col("_keep") & _condition(c, F.col(f"d_{c.column}"))) for c in row_derived])
+    names = [f"_c{i}" for i in range(len(exprs))]
+    parts = [_report_rows(row_base + row_derived, df.agg(*[e.alias(n) for e, n in zip(exprs, names)]), names)]
+    uniq_base = [c for c in base_checks if c.check == UNIQUE]
+    uniq_derived = [c for c in derived_checks if c.check == UNIQUE]
+    for c in uniq_derived:
+        if c.column not in {u.column for u in uniq_base}:
+            raise ValueError(f"derived uniqueness column {c.column} is not checked on the base table")
+    for column in sorted({c.column for c in uniq_base}):
+        key = F.col(f"b_{column}")
+        groups = df.where(key.isNotNull()).groupBy("_g", key.alias("_k")).agg(
+            F.count(F.lit(1)).alias("_n"), F.count_if("_keep").alias("_nd"))
+        checks = [c for c in uniq_base if c.column == column] + [c for c in uniq_derived if c.column == column]
+        counts = [F.count_if(F.col("_n") > 1).alias("_u0")] + \
+                 [F.count_if(F.col("_nd") > 1).alias(f"_u{i + 1}") for i in range(len(checks) - 1)]
+        parts.append(_report_rows(checks, groups.agg(*counts), [f"_u{i}" for i in range(len(checks))]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def quality_report(trades: DataFrame, stg_trades: DataFrame, hourly: DataFrame,
                    minute: DataFrame) -> DataFrame:
     """All 32 declared checks with their failure counts and verdicts."""
@@ -111,6 +152,17 @@ def quality_report(trades: DataFrame, stg_trades: DataFrame, hourly: DataFrame,
     return report.withColumn("passed", F.col("failures") == 0)
 
 
+def warehouse_report(loaded: DataFrame, hourly: DataFrame, minute: DataFrame) -> DataFrame:
+    """All 32 declared checks, with the loaded and staged trades checked in shared passes."""
+    from tickflow.operators.trades import positive_price, staging_columns
+
+    trade_layers = layered_checks(loaded, TRADES_CHECKS, staging_columns(), positive_price(),
+                                  STG_TRADES_CHECKS)
+    report = (trade_layers.unionByName(run_checks(hourly, HOURLY_CHECKS))
+              .unionByName(run_checks(minute, MINUTE_CHECKS)))
+    return report.withColumn("passed", F.col("failures") == 0)
+
+
 _STG = r"""(SELECT upper(regexp_extract(filename, '([^/]+)_trades\.csv$', 1)) AS symbol, id, price, qty,
          time AS traded_at, tick_volume,
          make_date(CAST(regexp_extract(filename, '/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+_trades\.csv$', 1) AS INTEGER),

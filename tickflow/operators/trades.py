@@ -49,17 +49,24 @@ def positive_price_filter(df: DataFrame, price: str = "price") -> DataFrame:
     return df.where(positive_price(price))
 
 
+def staging_columns() -> dict[str, Column]:
+    """The staging layer's columns as expressions over the loaded trades."""
+    return {
+        "symbol": F.col("symbol"), "id": F.col("id"), "price": F.col("price"), "qty": F.col("qty"),
+        "quoteQty": F.col("quoteQty"), "traded_at": F.col("time"), "isBuyerMaker": F.col("isBuyerMaker"),
+        "isBestMatch": F.col("isBestMatch"), "tick_volume": F.col("tick_volume"),
+        "tick_direction": F.col("tick_direction").cast("int"),
+        "partition_date": make_date_or_null("year", "month", "day"),
+    }
+
+
 def stage_trades(trades: DataFrame) -> DataFrame:
     """Staging: positive prices, ``time`` renamed ``traded_at``, date of the file path.
 
     ``partition_date`` comes from the path, so a late-cut file gives a date one
     day after its trades.
     """
-    return positive_price_filter(trades).select(
-        "symbol", "id", "price", "qty", "quoteQty", F.col("time").alias("traded_at"),
-        "isBuyerMaker", "isBestMatch", "tick_volume", F.col("tick_direction").cast("int").alias("tick_direction"),
-        make_date_or_null("year", "month", "day").alias("partition_date"),
-    )
+    return positive_price_filter(trades).select(*[c.alias(n) for n, c in staging_columns().items()])
 
 
 def trades_since(df: DataFrame, since_ms: int | None, time_col: str = "time") -> DataFrame:

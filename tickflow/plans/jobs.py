@@ -108,7 +108,7 @@ def refresh_warehouse(lines: DataFrame, warehouse: Warehouse) -> WarehouseTables
     minute = warehouse.replace_table(candles.candles(stg, "1m", "trading_minute"), "mart.minute_ohlcv")
     hourly = warehouse.replace_table(
         candles.rollup_candles(minute, "1h", "trading_minute", "trading_hour"), "mart.hourly_ohlcv")
-    report = quality.quality_report(loaded, stg, hourly, minute)
+    report = quality.warehouse_report(loaded, hourly, minute)
     return WarehouseTables(loaded, stg, minute, hourly, report)
 
 

@@ -211,7 +211,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     stg = trades.stage_trades(loaded)
     minute = candles.candles(stg, "1m", "trading_minute").checkpoint()
     hourly = candles.rollup_candles(minute, "1h", "trading_minute", "trading_hour")
-    return quality.quality_report(loaded, stg, hourly, minute)
+    return quality.warehouse_report(loaded, hourly, minute)
 
 
 # ---------------------------------------------------------------- responses
