@@ -204,7 +204,8 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """All 32 declared checks over the loaded, staged and candle layers.
 
     Minute candles are computed once and checkpointed; the hourly candles are
-    rolled up from them rather than recomputed from every trade.
+    rolled up from them rather than recomputed from every trade.  The loaded
+    and staged trades share one aggregation pass and one grouped pass.
     """
     checkpoint_root(spark)
     loaded = loaded_trades(spark, root)
