@@ -6,13 +6,14 @@ scheduler can call it; all heavy work runs as Spark jobs.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow.functions.time import epoch_ms_to_timestamp, utc_date
+from tickflow.functions.time import MILLIS_PER_DAY, epoch_ms_to_timestamp, utc_date
 from tickflow.operators import candles, decode, quality, settings, trades
 from tickflow.plans.warehouse import Warehouse
 from tickflow.schemas import LAKE_STORED
@@ -146,7 +147,17 @@ def incremental_minute_marts(lake: TradeLake, batch_rows: DataFrame, minute: Tra
     days_path = f"{run_dir(spark, 'changed-days')}/days"
     lake.merge(batch_rows, changed_days=days_path)
     days = spark.read.parquet(days_path)
-    stg = trades.positive_price_filter(lake.read()).withColumn("trade_date", utc_date("time")) \
+    # The changed days bound the trade times to read; the bound reaches the
+    # Parquet scan, whose row-group statistics skip everything outside it.
+    lo, hi = days.agg(F.min("trade_date"), F.max("trade_date")).first()
+    lake_rows = lake.read()
+    if lo is not None:
+        epoch = dt.date(1970, 1, 1)
+        lo_ms = (lo - epoch).days * MILLIS_PER_DAY
+        hi_ms = ((hi - epoch).days + 1) * MILLIS_PER_DAY
+        lake_rows = lake_rows.where((F.col("time") >= epoch_ms_to_timestamp(F.lit(lo_ms)))
+                                    & (F.col("time") < epoch_ms_to_timestamp(F.lit(hi_ms))))
+    stg = trades.positive_price_filter(lake_rows).withColumn("trade_date", utc_date("time")) \
         .join(days, ["symbol", "trade_date"], "left_semi") \
         .select("symbol", "id", "price", F.col("time").alias("traded_at"), "tick_volume")
     fresh = with_bucket_date(candles.candles(stg, "1m", "trading_minute"), "trading_minute")

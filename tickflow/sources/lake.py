@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,6 +117,23 @@ class TradeLake:
         schema = self.schema if partitioned else df.schema
         return self.spark.read.schema(schema).parquet(path)
 
+    def _partition_list(self, df: DataFrame) -> list[tuple]:
+        """Distinct partition values of ``df``: at most one per partition a batch touches."""
+        return [tuple(r) for r in df.select(*self.partition_by).distinct().collect()]
+
+    def _in_partitions(self, partitions: list[tuple]) -> Column:
+        """A predicate on partition columns only, so it prunes folders when listing files."""
+        if not partitions:
+            return F.lit(False)
+        key = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000"))
+                                      for k in self.partition_by])
+        return key.isin(["\u0001".join("\u0000" if v is None else str(v) for v in p)
+                         for p in partitions])
+
+    def _partition_frame(self, partitions: list[tuple]) -> DataFrame:
+        schema = T.StructType([self.schema[k] for k in self.partition_by])
+        return self.spark.createDataFrame(partitions, schema)
+
     def _folder(self, row) -> str:
         def value(v):
             return "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
@@ -171,27 +188,35 @@ class TradeLake:
             incoming = batch_rows.select(*self.columns).dropDuplicates(self.key)
         # The batch side is small next to the lake and feeds several steps, so
         # it is materialised once: incoming rows and the lake rows they match.
+        # Only the batch's pairs are searched for matches, and only the
+        # partitions that change are read again for the rewrite.
         base = self._staging_path()
         incoming = self._stage(incoming, f"{base}/incoming", False)
         keys = incoming.select(*self.key)
         lake = self.read()
-        matched = self._stage(lake.join(keys, self.key, "left_semi"), f"{base}/matched", False)
+        search = lake
+        if "symbol" in self.partition_by and "symbol" in self.key:
+            pairs = [r[0] for r in incoming.select("symbol").distinct().collect()]
+            in_pairs = F.col("symbol").isin([p for p in pairs if p is not None])
+            search = lake.where(in_pairs | F.col("symbol").isNull() if None in pairs else in_pairs)
+        matched = self._stage(search.join(keys, self.key, "left_semi"), f"{base}/matched", False)
         if version:
             stored_batches = matched.where(F.col(version).isNotNull())
             winners = incoming.unionByName(stored_batches).groupBy(*self.key).agg(
                 F.max_by(value, F.col(version)).alias("_r")).select("_r.*")
         else:
             winners = incoming
-        touched = winners.select(*self.partition_by).unionByName(
-            matched.select(*self.partition_by)).distinct()
-        kept = lake.join(touched, self.partition_by, "left_semi").join(keys, self.key, "left_anti")
+        touched = self._partition_list(
+            winners.select(*self.partition_by).unionByName(matched.select(*self.partition_by)))
+        kept = lake.where(self._in_partitions(touched)).join(keys, self.key, "left_anti")
         if changed_days is not None:
             # (symbol, UTC trade date) whose rows change: where winners land and
             # where the rows they replace were traded.  Staged before the swap.
             days = winners.select("symbol", utc_date("time").alias("trade_date")).unionByName(
                 matched.select("symbol", utc_date("time").alias("trade_date"))).distinct()
             self._stage(days, changed_days, False)
-        return self._swap_in(kept.unionByName(winners.select(*self.columns)), touched)
+        return self._swap_in(kept.unionByName(winners.select(*self.columns)),
+                             self._partition_frame(touched))
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
         """Replace every stored row of the given groups with ``rows``.
@@ -200,10 +225,9 @@ class TradeLake:
         stored rows of other groups in the same partitions are kept.
         """
         group_cols = groups.columns
-        touched = groups.select(*self.partition_by).distinct()
-        kept = self.read().join(touched, self.partition_by, "left_semi") \
-            .join(groups, group_cols, "left_anti")
-        return self._swap_in(kept.unionByName(rows.select(*self.columns)), touched)
+        touched = self._partition_list(groups)
+        kept = self.read().where(self._in_partitions(touched)).join(groups, group_cols, "left_anti")
+        return self._swap_in(kept.unionByName(rows.select(*self.columns)), self._partition_frame(touched))
 
     def compact(self) -> None:
         """Rewrite the lake with one row per key, dropping repeated lines.
