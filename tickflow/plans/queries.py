@@ -468,3 +468,29 @@ def candle_lookback(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_trades(spark: SparkSession, root: str) -> DataFrame:
     """Live trades that arrived too late for their candle."""
     return _live_candles(spark, root).late_trades()
+
+
+# ---------------------------------------------------------------- warehouse objects
+
+
+def staging_view(spark: SparkSession, root: str) -> DataFrame:
+    """Reload table ``trades`` and publish view ``stg_trades`` over it; rows of the view, via SQL."""
+    wh = Warehouse(spark)
+    loaded = wh.replace_table(loaded_trades(spark, root), "trades")
+    wh.publish_view(trades.stage_trades(loaded), "stg_trades")
+    return spark.sql("SELECT * FROM stg_trades")
+
+
+def mart_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild ``mart.minute_ohlcv`` and ``mart.hourly_ohlcv``; one row per table with its row count.
+
+    Hourly candles are rolled up from the stored minute candles.
+    """
+    wh = Warehouse(spark)
+    minute = wh.replace_table(candles.candles(staged_trades(spark, root), "1m", "trading_minute"),
+                              "mart.minute_ohlcv")
+    hourly = wh.replace_table(candles.rollup_candles(minute, "1h", "trading_minute", "trading_hour"),
+                              "mart.hourly_ohlcv")
+    return (minute.agg(F.lit("mart.minute_ohlcv").alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+            .unionByName(hourly.agg(F.lit("mart.hourly_ohlcv").alias("table_name"),
+                                    F.count(F.lit(1)).alias("row_count"))))

@@ -225,3 +225,12 @@ stg AS (
 
 # Reference SQL: all 32 declared checks over the loaded, staged and candle layers.
 QUALITY_REPORT_SQL = _quality_report_sql()
+
+# Reference SQL: row counts of the two candle marts.
+MART_TABLES_SQL = f"""
+SELECT 'mart.minute_ohlcv' AS table_name, CAST(count(*) AS BIGINT) AS row_count
+FROM ({_candle_sql("date_trunc('minute', traded_at)", "trading_minute")})
+UNION ALL
+SELECT 'mart.hourly_ohlcv', CAST(count(*) AS BIGINT)
+FROM ({_candle_sql("date_trunc('hour', traded_at)", "trading_hour")})
+"""
