@@ -38,6 +38,7 @@ class TradeFeedReader(DataSourceReader):
         return [PairPartition(s) for s in self.symbols]
 
     def read(self, partition: PairPartition):
+        import pyarrow as pa
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
@@ -46,13 +47,15 @@ class TradeFeedReader(DataSourceReader):
                                   filter=pc.field("symbol") == partition.symbol)
         seen: set[int] = set()
         for batch in scanner.to_batches():
-            for row in batch.to_pylist():
-                # A response landed twice is one response.
-                if row["batch_id"] in seen:
-                    continue
-                seen.add(row["batch_id"])
-                yield (row["batch_id"], row["symbol"], row["requested_at"], row["status"],
-                       row["body"])
+            # A response landed twice is one response: keep first sightings.
+            # Only the ids pass through Python; bodies stay in Arrow.
+            keep = []
+            for i, batch_id in enumerate(batch.column("batch_id").to_pylist()):
+                if batch_id not in seen:
+                    seen.add(batch_id)
+                    keep.append(i)
+            if keep:
+                yield batch.take(pa.array(keep, type=pa.int64()))
 
 
 class TradeFeedSource(DataSource):
