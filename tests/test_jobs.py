@@ -5,14 +5,14 @@ from __future__ import annotations
 from tests.helpers import assert_same_rows
 from tickflow.operators import candles, settings, trades
 from tickflow.plans import jobs, tables
-from tickflow.sources import feed
+from tickflow.sources import feed, quarantine
 from tickflow.sources.lake import TradeLake, batch_rows_as_lake_rows
 
 
 def test_collect_and_store_rerun_is_a_no_op(spark, sf_small, scratch):
     lake = TradeLake(spark, f"{scratch}/lake")
     lake.import_lines(tables.lake_lines(spark, sf_small))
-    rejects = jobs.quarantine(spark, f"{scratch}/rejects")
+    rejects = quarantine.quarantine(spark, f"{scratch}/rejects")
     responses = tables.landed_responses(spark, sf_small)
     out1 = jobs.collect_and_store(responses, lake, rejects).collect()
     lake1, rej1 = lake.read().collect(), rejects.read().collect()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, norm
 from tickflow.plans import tables
+from tickflow.sources import quarantine
 from tickflow.schemas import TICK_MESSAGE
 from tickflow.streaming import ingest
 from tickflow.streaming.live_candles import LiveCandles
@@ -150,7 +151,6 @@ def test_tick_ingest_stores_first_arrivals_once(spark, sf_small, scratch):
 
 
 def test_response_stream_equals_batch_merge(spark, sf_small, scratch):
-    from tickflow.plans import jobs
     from tickflow.plans import queries as q
     from tickflow.sources.lake import TradeLake
 
@@ -159,7 +159,7 @@ def test_response_stream_equals_batch_merge(spark, sf_small, scratch):
     half = ids[len(ids) // 2]
     lake = TradeLake(spark, f"{scratch}/lake")
     lake.import_lines(tables.lake_lines(spark, sf_small))
-    rejects = jobs.quarantine(spark, f"{scratch}/rejects")
+    rejects = quarantine.quarantine(spark, f"{scratch}/rejects")
     for n, part in enumerate([responses.where(F.col("batch_id") >= half),
                               responses.where(F.col("batch_id") < half), responses]):
         part.coalesce(1).write.parquet(f"{scratch}/src/b={n}")

@@ -19,16 +19,7 @@ from tickflow.plans.warehouse import Warehouse
 from tickflow.schemas import LAKE_STORED
 from tickflow.session import checkpoint_root, run_dir
 from tickflow.sources.lake import TradeLake, batch_rows_as_lake_rows, with_trade_date_partitions
-
-# The quarantine of rejected responses, partitioned by request date.
-REJECT_STORED = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("symbol", T.StringType()),
-    T.StructField("status", T.IntegerType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("requested_at", T.TimestampType()),
-    T.StructField("request_date", T.DateType()),
-])
+from tickflow.sources.quarantine import rejects_rows
 
 # Backfilled trades: the lake row plus the id-based batch number.
 BACKFILL_STORED = T.StructType([
@@ -56,22 +47,11 @@ MINUTE_STORE = _candle_store_schema("trading_minute")
 HOURLY_STORE = _candle_store_schema("trading_hour")
 
 
-def quarantine(spark: SparkSession, path: str) -> TradeLake:
-    """The rejected-response store at ``path``, keyed by batch."""
-    return TradeLake(spark, path, ["request_date"], REJECT_STORED, ["batch_id"])
-
-
 def candle_store(spark: SparkSession, path: str, bucket: str) -> TradeLake:
     schema = MINUTE_STORE if bucket == "trading_minute" else HOURLY_STORE
     return TradeLake(spark, path, ["trading_date"], schema, ["symbol", bucket])
 
 
-def _rejects_rows(classified: DataFrame) -> DataFrame:
-    return classified.where(~F.col("accepted")).select(
-        "batch_id", "symbol", "status", "reason", "requested_at",
-        utc_date("requested_at").alias("request_date"))
-
-
 def collect_and_store(responses: DataFrame, lake: TradeLake, rejects: TradeLake) -> DataFrame:
     """Landed responses -> quarantine for bad ones, processed trades merged into the lake.
 
@@ -82,7 +62,7 @@ def collect_and_store(responses: DataFrame, lake: TradeLake, rejects: TradeLake)
     """
     checkpoint_root(lake.spark)
     classified = decode.classify_responses(decode.distinct_batches(responses)).drop("body").checkpoint()
-    rejects.merge(_rejects_rows(classified), version=None)
+    rejects.merge(rejects_rows(classified), version=None)
     accepted = classified.where("accepted")
     rows = batch_rows_as_lake_rows(trades.process_trades(decode.explode_trades(accepted)))
     lake.merge(rows)

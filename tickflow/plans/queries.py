@@ -20,7 +20,7 @@ from tickflow.config import STORAGE
 from tickflow.plans import jobs, tables
 from tickflow.plans.warehouse import Warehouse
 from tickflow.session import checkpoint_root, run_dir
-from tickflow.sources import csv_lake, feed
+from tickflow.sources import csv_lake, feed, quarantine
 from tickflow.sources.lake import TradeLake, batch_rows_as_lake_rows
 from tickflow.streaming import ingest, live_candles
 
@@ -219,8 +219,17 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted response bodies as one row per wire trade."""
-    return decoded_trades(spark, root)
+    """Accepted response bodies as one row per wire trade; rejects go to a quarantine table.
+
+    Bodies are parsed once: the parsed batches are checkpointed and feed both
+    the quarantine and the decoded rows.
+    """
+    checkpoint_root(spark)
+    classified = decode.classify_responses(
+        decode.distinct_batches(tables.landed_responses(spark, root))).drop("body").checkpoint()
+    rejects = quarantine.quarantine(spark, f"{run_dir(spark, 'decode')}/quarantine")
+    rejects.merge(quarantine.rejects_rows(classified), version=None)
+    return decode.explode_trades(classified.where("accepted"))
 
 
 def response_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -380,7 +389,7 @@ def collect_and_store(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "collect")
     lake = TradeLake(spark, f"{base}/lake", STORAGE.partition_by)
     lake.import_lines(tables.lake_lines(spark, root))
-    rejects = jobs.quarantine(spark, f"{base}/quarantine")
+    rejects = quarantine.quarantine(spark, f"{base}/quarantine")
     report = jobs.collect_and_store(tables.landed_responses(spark, root), lake, rejects)
     return report.checkpoint()
 
@@ -431,7 +440,7 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "stream-ingest")
     lake = TradeLake(spark, f"{base}/lake", STORAGE.partition_by)
     lake.import_lines(tables.lake_lines(spark, root))
-    rejects = jobs.quarantine(spark, f"{base}/quarantine")
+    rejects = quarantine.quarantine(spark, f"{base}/quarantine")
     stream = ingest.read_response_stream(spark, _stream_source(root, tables.LANDED_RESPONSES))
     ingest.start_response_ingest(stream, lake, rejects, f"{base}/checkpoint").awaitTermination()
     return lake.read().select(*LAKE_ROW_COLUMNS)

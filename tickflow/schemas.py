@@ -42,6 +42,22 @@ CSV_TRADE = T.StructType([
     T.StructField("tick_direction", T.DoubleType()),
 ])
 
+# A line of the raw lake table: a CSV line with the file it came from.
+LAKE_LINE = T.StructType([*CSV_TRADE.fields, T.StructField("filename", T.StringType())])
+
+# A hand-written per-pair settings listing.
+SYMBOL_SETTINGS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("enabled", T.BooleanType()),
+    T.StructField("limit", T.IntegerType()),
+    T.StructField("collection_frequency", T.IntegerType()),
+    T.StructField("backfill", T.StructType([
+        T.StructField("enabled", T.BooleanType()),
+        T.StructField("batchsize", T.IntegerType()),
+        T.StructField("rate_limit_decay", T.DoubleType()),
+    ])),
+])
+
 # A live trade message.
 TICK_MESSAGE = T.StructType([
     T.StructField("seq", T.LongType()),
