@@ -1,37 +1,46 @@
-"""Per-trade annotations from whole-bucket windows.
-
-Each window is partitioned by (symbol, bucket) and has no ORDER BY, so its
-frame is the whole bucket: the open and close are the bucket's first and
-last trade, not the rows up to the current one.
+"""Per-trade annotations from whole-bucket aggregates.
+
+The open, close or first/last price of a bucket is a grouped aggregate
+(partial aggregation before the shuffle) joined back to every trade of the
+bucket.  A window partitioned by bucket would hold a whole bucket in one
+task; with a join, adaptive execution's skew-join handling splits a hot
+bucket across tasks.  Keys match NULL-safely, so a trade with an unknown
+pair keeps its annotation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.time import bucket_start
 
 
-def _bucket_window(staged: DataFrame, interval: str, bucket_col: str):
-    annotated = staged.withColumn(bucket_col, bucket_start("traded_at", interval))
-    return annotated, Window.partitionBy("symbol", bucket_col)
+def annotate_by_group(df: DataFrame, group: list[str], values: dict[str, Column]) -> DataFrame:
+    """Add to every row of ``df`` the aggregates ``values`` of its ``group``."""
+    aggs = df.groupBy(*group).agg(*[e.alias(n) for n, e in values.items()])
+    renamed = aggs.select(*[F.col(g).alias(f"_k{i}") for i, g in enumerate(group)], *values)
+    cond = None
+    for i, g in enumerate(group):
+        c = df[g].eqNullSafe(renamed[f"_k{i}"])
+        cond = c if cond is None else cond & c
+    return df.join(renamed, cond).drop(*[f"_k{i}" for i in range(len(group))])
 
 
 def bucket_open_price(staged: DataFrame, interval: str = "1m",
                       bucket_col: str = "trading_minute") -> DataFrame:
     """Give every trade its bucket's opening price (first by traded_at, id)."""
-    df, w = _bucket_window(staged, interval, bucket_col)
+    df = staged.withColumn(bucket_col, bucket_start("traded_at", interval))
     order = F.struct("traded_at", "id", "price")
-    return df.withColumn("open_price", F.min_by("price", order).over(w))
+    return annotate_by_group(df, ["symbol", bucket_col], {"open_price": F.min_by("price", order)})
 
 
 def bucket_close_price(staged: DataFrame, interval: str = "1m",
                        bucket_col: str = "trading_minute") -> DataFrame:
     """Give every trade its bucket's closing price (last by traded_at, id)."""
-    df, w = _bucket_window(staged, interval, bucket_col)
+    df = staged.withColumn(bucket_col, bucket_start("traded_at", interval))
     order = F.struct("traded_at", "id", "price")
-    return df.withColumn("close_price", F.max_by("price", order).over(w))
+    return annotate_by_group(df, ["symbol", bucket_col], {"close_price": F.max_by("price", order)})
 
 
 def instant_first_last(staged: DataFrame) -> DataFrame:
@@ -39,11 +48,10 @@ def instant_first_last(staged: DataFrame) -> DataFrame:
 
     An instant is the pair's trades at exactly the same time.
     """
-    w = Window.partitionBy("symbol", "traded_at")
     order = F.struct("id", "price")
-    return staged.withColumns({
-        "first_price": F.min_by("price", order).over(w),
-        "last_price": F.max_by("price", order).over(w),
+    return annotate_by_group(staged, ["symbol", "traded_at"], {
+        "first_price": F.min_by("price", order),
+        "last_price": F.max_by("price", order),
     })
 
 
