@@ -117,11 +117,11 @@ class TradeLake:
         schema = self.schema if partitioned else df.schema
         return self.spark.read.schema(schema).parquet(path)
 
-    def _partition_list(self, df: DataFrame) -> list[tuple]:
+    def partition_list(self, df: DataFrame) -> list[tuple]:
         """Distinct partition values of ``df``: at most one per partition a batch touches."""
         return [tuple(r) for r in df.select(*self.partition_by).distinct().collect()]
 
-    def _in_partitions(self, partitions: list[tuple]) -> Column:
+    def in_partitions(self, partitions: list[tuple]) -> Column:
         """A predicate on partition columns only, so it prunes folders when listing files."""
         if not partitions:
             return F.lit(False)
@@ -206,9 +206,9 @@ class TradeLake:
                 F.max_by(value, F.col(version)).alias("_r")).select("_r.*")
         else:
             winners = incoming
-        touched = self._partition_list(
+        touched = self.partition_list(
             winners.select(*self.partition_by).unionByName(matched.select(*self.partition_by)))
-        kept = lake.where(self._in_partitions(touched)).join(keys, self.key, "left_anti")
+        kept = lake.where(self.in_partitions(touched)).join(keys, self.key, "left_anti")
         if changed_days is not None:
             # (symbol, UTC trade date) whose rows change: where winners land and
             # where the rows they replace were traded.  Staged before the swap.
@@ -225,8 +225,8 @@ class TradeLake:
         stored rows of other groups in the same partitions are kept.
         """
         group_cols = groups.columns
-        touched = self._partition_list(groups)
-        kept = self.read().where(self._in_partitions(touched)).join(groups, group_cols, "left_anti")
+        touched = self.partition_list(groups)
+        kept = self.read().where(self.in_partitions(touched)).join(groups, group_cols, "left_anti")
         return self._swap_in(kept.unionByName(rows.select(*self.columns)), self._partition_frame(touched))
 
     def compact(self) -> None:

@@ -39,6 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.config import STREAM
 from tickflow.functions.numbers import decimal_text_to_double
 from tickflow.functions.time import bucket_start_ms, epoch_ms_to_timestamp, interval_seconds
+from tickflow.session import checkpoint_root
 
 SEQ_CHUNK_BITS = 16  # seq range of one running-maximum task: 65,536 sequence numbers
 
@@ -184,6 +185,7 @@ class LiveCandles:
     # ------------------------------------------------------------ one micro-batch
 
     def process(self, batch: DataFrame, epoch: int) -> None:
+        checkpoint_root(self.spark)
         prior_epoch = self._last_epoch(epoch)
         prior_max = self._clock(prior_epoch)
         msgs = with_watermark_before(batch, prior_max, self.lateness_ms)
@@ -191,8 +193,12 @@ class LiveCandles:
 
         firsts = trades.groupBy("symbol", "trade_id").agg(
             F.min_by(F.struct(*trades.columns), "seq").alias("_m")).select("_m.*") \
-            .withColumn("trade_day", F.floor(F.col("trade_time") / 86_400_000).cast("long"))
-        seen = self._read("seen", SEEN).where(F.col("epoch") < epoch).alias("s")
+            .withColumn("trade_day", F.floor(F.col("trade_time") / 86_400_000).cast("long")).checkpoint()
+        # Only the trade days present in this batch are read from the key set
+        # (a partition filter); a batch spans few days however long the stream.
+        days = [r[0] for r in firsts.select("trade_day").distinct().collect() if r[0] is not None]
+        seen = self._read("seen", SEEN).where((F.col("epoch") < epoch) & F.col("trade_day").isin(days)) \
+            .alias("s")
         cond = [F.col(f"f.{k}").eqNullSafe(F.col(f"s.{k}")) for k in ("trade_day", "symbol", "trade_id")]
         new = firsts.alias("f").join(seen, cond, "left_anti").select("f.*")
         new = new.withColumns({
@@ -221,7 +227,7 @@ class LiveCandles:
             F.max("high").alias("high"), F.min("low").alias("low"),
             F.sum("volume").alias("volume"), F.sum("trade_count").cast("long").alias("trade_count"))
 
-        batch_max = trades.agg(F.max("trade_time")).first()[0]
+        batch_max = batch.where(F.col("event_type") == "trade").agg(F.max("trade_time")).first()[0]
         new_max = max([v for v in (prior_max, batch_max) if v is not None], default=None)
         wm_after = None if new_max is None else new_max - self.lateness_ms
         closes = (F.col("start_ms") + self.step_ms <= F.lit(wm_after)) if wm_after is not None else F.lit(False)
