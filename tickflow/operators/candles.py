@@ -53,7 +53,7 @@ def rollup_candles(finer: DataFrame, interval: str, bucket_in: str, bucket_out:
 
 
 def legacy_hourly_candles(staged: DataFrame, time_col: str = "traded_at") -> DataFrame:
-    """Hourly candles as the original warehouse SQL computed them.
+    """Hourly candles in the legacy form, kept for tables built that way.
 
     Each instant (symbol, exact time) gets the price of its lowest-id and of
     its highest-id trade; the hour's open and close are the LARGEST of those

@@ -65,7 +65,7 @@ def hourly_ohlcv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_ohlcv_legacy(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly candles with the original per-instant open and close."""
+    """Hourly candles in the legacy form: open and close from per-instant first and last prices."""
     return candles.legacy_hourly_candles(staged_trades(spark, root))
 
 

@@ -8,7 +8,7 @@ half-written partitions and untouched partitions are never rewritten.
 Two ways to apply collected batches:
 
 * :meth:`TradeLake.replace` -- each batch replaces the whole content of the
-  day-and-pair partitions it touches (the original collector's behaviour);
+  day-and-pair partitions it touches (replace mode);
 * :meth:`TradeLake.merge`   -- an upsert on (symbol, id): the row of the
   highest batch wins, older trades that no batch repeats are kept.  Merging
   the same batches again changes nothing, in any order.
