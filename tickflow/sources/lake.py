@@ -98,8 +98,9 @@ class TradeLake:
         return df.select(*self.columns).hint("rebalance", *self.partition_by)
 
     def write_all(self, rows: DataFrame) -> None:
-        """Replace the whole lake with ``rows``."""
-        self._prepare(rows).write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.path)
+        """Replace the whole lake with ``rows`` (static overwrite, whatever the session default)."""
+        self._prepare(rows).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy(*self.partition_by).parquet(self.path)
 
     def import_lines(self, lines: DataFrame) -> None:
         """Create the lake from daily-file lines, each in the partition of its file path."""
@@ -112,7 +113,8 @@ class TradeLake:
         writer = df.write.mode("overwrite")
         if partitioned:
             df = self._prepare(df)
-            writer = df.write.mode("overwrite").partitionBy(*self.partition_by)
+            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+                .partitionBy(*self.partition_by)
         writer.parquet(path)
         schema = self.schema if partitioned else df.schema
         return self.spark.read.schema(schema).parquet(path)
