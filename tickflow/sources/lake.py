@@ -70,6 +70,16 @@ class TradeLake:
 
     # ------------------------------------------------------------ reading
 
+    def exists(self) -> bool:
+        """Whether anything was written at the lake's path yet."""
+        try:
+            self.spark.read.schema(self.schema).parquet(self.path)
+            return True
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+                return False
+            raise
+
     def read(self) -> DataFrame:
         """Every stored row; an empty table if nothing was written yet."""
         try:
@@ -188,6 +198,13 @@ class TradeLake:
                 F.max_by(value, F.struct(*order_cols)).alias("_r")).select("_r.*")
         else:
             incoming = batch_rows.select(*self.columns).dropDuplicates(self.key)
+        if not self.exists():
+            # Nothing stored yet: the deduplicated batch is the whole new lake.
+            self.write_all(incoming)
+            if changed_days is not None:
+                self._stage(incoming.select("symbol", utc_date("time").alias("trade_date")).distinct(),
+                            changed_days, False)
+            return self.read().select(*self.partition_by).distinct()
         # The batch side is small next to the lake and feeds several steps, so
         # it is materialised once: incoming rows and the lake rows they match.
         # Only the batch's pairs are searched for matches, and only the
