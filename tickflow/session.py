@@ -48,5 +48,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         # Small local inputs still spread over all cores (e.g. partitioned writes).
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128KB")
         .config("spark.driver.memory", "8g")
+        # Keep the default catalog folder out of the working directory.
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tickflow-warehouse-"))
         .getOrCreate()
     )
