@@ -19,6 +19,7 @@ from tickflow.operators import annotate, candles, decode, ordering, profile, qua
 from tickflow.config import STORAGE
 from tickflow.plans import jobs, tables
 from tickflow.plans.warehouse import Warehouse
+from tickflow.schemas import TRADES_TABLE
 from tickflow.session import checkpoint_root, run_dir
 from tickflow.sources import csv_lake, feed, quarantine
 from tickflow.sources.lake import TradeLake, batch_rows_as_lake_rows
@@ -360,11 +361,7 @@ def lake_compaction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _trades_store(spark: SparkSession, path: str) -> TradeLake:
-    loaded_schema = trades.load_trades(
-        spark.createDataFrame([], "id BIGINT, price DOUBLE, qty DOUBLE, quoteQty DOUBLE, time TIMESTAMP, "
-                                  "isBuyerMaker BOOLEAN, isBestMatch BOOLEAN, tick_volume DOUBLE, "
-                                  "tick_direction DOUBLE, filename STRING")).schema
-    return TradeLake(spark, path, STORAGE.partition_by, loaded_schema, ["filename", "id"])
+    return TradeLake(spark, path, STORAGE.partition_by, TRADES_TABLE, ["filename", "id"])
 
 
 def partitioned_sink(spark: SparkSession, root: str) -> DataFrame:

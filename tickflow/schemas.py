@@ -45,6 +45,17 @@ CSV_TRADE = T.StructType([
 # A line of the raw lake table: a CSV line with the file it came from.
 LAKE_LINE = T.StructType([*CSV_TRADE.fields, T.StructField("filename", T.StringType())])
 
+# The loaded trades table: every lake line with its path date parts and pair.
+TRADES_TABLE = T.StructType([
+    *[f for f in CSV_TRADE.fields if f.name != "tick_direction"],
+    T.StructField("tick_direction", T.IntegerType()),
+    T.StructField("filename", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("day", T.IntegerType()),
+    T.StructField("symbol", T.StringType()),
+])
+
 # A hand-written per-pair settings listing.
 SYMBOL_SETTINGS = T.StructType([
     T.StructField("symbol", T.StringType()),
