@@ -57,7 +57,12 @@ def batch_rows_as_lake_rows(processed: DataFrame) -> DataFrame:
 
 
 class TradeLake:
-    """A partitioned Parquet lake of processed trades at ``path``."""
+    """A partitioned Parquet store at ``path``, keyed by ``key``.
+
+    With the defaults it is the trade lake (processed trades keyed by
+    (symbol, id), partitioned by year, month, day and pair); other schemas,
+    keys and partition columns serve the quarantine and the candle stores.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: list[str] | None = None,
                  schema: T.StructType = LAKE_STORED, key: list[str] | None = None):
