@@ -14,9 +14,10 @@ def plan_of(df) -> str:
 def test_top_k_limits_before_the_shuffle(spark, sf_small):
     plan = plan_of(q.latest_trades(spark, sf_small))
     assert "WindowGroupLimit" in plan
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    # Per (pair, input partition), per (pair, id) to collapse copies, per pair.
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3
     head = plan_of(q.head_trades(spark, sf_small))
-    assert "WindowGroupLimit" in head and "Exchange SinglePartition" in head
+    assert "WindowGroupLimit" in head and "TakeOrderedAndProject(limit=5" in head
 
 
 def test_scans_read_only_needed_columns_and_push_filters(spark, sf_small):

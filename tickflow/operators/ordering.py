@@ -49,25 +49,37 @@ def rank_within(df: DataFrame, group: str, order: list[str], rank_col: str = "ra
                  .drop("_salt", "_row", "_part", "_opart", "_ogroup", "_before", "_first")
 
 
+def _distinct_top(df: DataFrame, group: list[str], key: list[str], order, n: int) -> DataFrame:
+    """Rows of the ``n`` best distinct order keys of each group within each input partition, deduplicated.
+
+    The limit runs per (group, input partition), so the shuffle after it
+    spreads even a huge group of identical rows over the input partitions'
+    tasks; copies then collapse in a partial aggregation before any shuffle
+    on the group alone.
+    """
+    local = df.withColumn("_part", F.spark_partition_id())
+    w = Window.partitionBy(*group, "_part").orderBy(*order)
+    top = local.withColumn("_dr", F.dense_rank().over(w)).where(F.col("_dr") <= n).drop("_dr", "_part")
+    return top.dropDuplicates([*group, *key])
+
+
 def latest_per_group(df: DataFrame, group: str, key: str, order_desc: list[str], n: int,
                      rank_col: str = "rank") -> DataFrame:
     """The ``n`` latest distinct ``key`` rows per ``group``, ranked 1 = latest.
 
-    Repeated rows share a ``dense_rank``, so the limit counts distinct trades;
-    the copies that survive it are dropped before the final numbering.
+    Repeated rows share a ``dense_rank``, so the limits count distinct trades.
     """
-    w = Window.partitionBy(group).orderBy(*[F.desc(c) for c in order_desc])
-    top = df.withColumn("_dr", F.dense_rank().over(w)).where(F.col("_dr") <= n).drop("_dr")
-    distinct = top.dropDuplicates([group, key])
+    order = [F.desc(c) for c in order_desc]
+    distinct = _distinct_top(df, [group], [key], order, n)
+    w = Window.partitionBy(group).orderBy(*order)
     return distinct.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
 def earliest_overall(df: DataFrame, key: list[str], order: list[str], n: int,
                      rank_col: str = "rank") -> DataFrame:
     """The ``n`` earliest distinct ``key`` rows of the whole table, ranked 1 = earliest."""
+    distinct = _distinct_top(df, [], key, [F.col(c) for c in order], n)
     w = Window.orderBy(*order)
-    top = df.withColumn("_dr", F.dense_rank().over(w)).where(F.col("_dr") <= n).drop("_dr")
-    distinct = top.dropDuplicates(key)
     return distinct.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
