@@ -39,14 +39,17 @@ def staged_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lake_with_symbol(spark: SparkSession, root: str) -> DataFrame:
+    """All lake lines with the pair of their file name."""
     return trades.with_symbol(tables.lake_lines(spark, root))
 
 
 def decoded_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted response bodies as wire trades (no quarantine written)."""
     return decode.decode_responses(tables.landed_responses(spark, root))
 
 
 def processed_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded trades typed, with notional value and taker direction, all columns kept."""
     return trades.process_trades(decoded_trades(spark, root))
 
 
