@@ -169,25 +169,23 @@ class LiveCandles:
 
     # ------------------------------------------------------------ state
 
-    def _last_epoch(self, before: int | None) -> int | None:
+    def _prior_state(self, before: int | None) -> tuple[int | None, int | None]:
+        """The last completed epoch before ``before`` and its clock, in one read."""
         clock = self._read("clock", T.StructType([T.StructField("max_ms", T.LongType()),
                                                   T.StructField("epoch", T.LongType())]))
         if before is not None:
             clock = clock.where(F.col("epoch") < before)
-        return clock.agg(F.max("epoch")).first()[0]
+        row = clock.agg(F.max("epoch"), F.max_by("max_ms", "epoch")).first()
+        return row[0], row[1]
 
-    def _clock(self, epoch: int | None) -> int | None:
-        if epoch is None:
-            return None
-        row = self._epoch_rows("clock", T.StructType([T.StructField("max_ms", T.LongType())]), epoch).first()
-        return row[0] if row else None
+    def _last_epoch(self, before: int | None) -> int | None:
+        return self._prior_state(before)[0]
 
     # ------------------------------------------------------------ one micro-batch
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         checkpoint_root(self.spark)
-        prior_epoch = self._last_epoch(epoch)
-        prior_max = self._clock(prior_epoch)
+        prior_epoch, prior_max = self._prior_state(epoch)
         msgs = with_watermark_before(batch, prior_max, self.lateness_ms)
         trades = msgs.where(F.col("event_type") == "trade")
 
@@ -227,7 +225,9 @@ class LiveCandles:
             F.max("high").alias("high"), F.min("low").alias("low"),
             F.sum("volume").alias("volume"), F.sum("trade_count").cast("long").alias("trade_count"))
 
-        batch_max = batch.where(F.col("event_type") == "trade").agg(F.max("trade_time")).first()[0]
+        # Repeated deliveries carry their first arrival's trade time, so the
+        # batch's largest trade time is that of its first arrivals.
+        batch_max = firsts.agg(F.max("trade_time")).first()[0]
         new_max = max([v for v in (prior_max, batch_max) if v is not None], default=None)
         wm_after = None if new_max is None else new_max - self.lateness_ms
         closes = (F.col("start_ms") + self.step_ms <= F.lit(wm_after)) if wm_after is not None else F.lit(False)
