@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickflow.session import run_dir
 
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
 
 #: Joined tables of narrow rows go to every executor up to this size, some tens of megabytes.
 BROADCAST_ROWS = 1_000_000

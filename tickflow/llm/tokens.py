@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-#: Words that a worker remembers; when they are full, it starts anew.
-REMEMBERED = 1_500_000
+#: A worker that remembers more words than this starts anew.
+REMEMBERED = 1_200_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -33,6 +34,9 @@ class WordTokens:
         self.model = self.tokenizer.model
         self.normalize = self.tokenizer.normalizer.normalize_str
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        # The tokenizer writes each byte as a character; letters take those of their UTF-8 bytes.
+        names = ["".join(p for p, _ in self.split(c)) for c in map(chr, range(0xC0, 0x100))]
+        self.byte_names = {ord(x): y for c, n in zip(map(chr, range(0xC0, 0x100)), names) for x, y in zip(c.encode().decode("latin-1"), n)}
         self._forget()
 
     def _forget(self) -> None:
@@ -41,38 +45,45 @@ class WordTokens:
         self.length = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _word(self, word: str) -> list[int]:
-        """The ids of one word, by the tokenizer's own steps, which cost less than a call for a whole text."""
-        if "<|" in word:
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
+    def _parts(self, word: str) -> list[str]:
+        """What the tokenizer makes of a word before it looks up tokens; plain letters take a short way."""
         letters = word.rstrip(".,")
-        if letters.isascii() and letters.isalpha() and letters.islower():
-            parts = [letters, word[len(letters) :]] if len(letters) < len(word) else [word]
-        else:
-            parts = [p for p, _ in self.split(self.normalize(word))]
-        return [token.id for part in parts for token in self.model.tokenize(part)]
+        if letters.isalpha() and letters.islower() and (letters.isascii() or is_normalized("NFC", letters)):
+            if not letters.isascii():
+                letters_as_bytes = letters.encode().decode("latin-1").translate(self.byte_names)
+                return [letters_as_bytes, word[len(letters) :]] if len(letters) < len(word) else [letters_as_bytes]
+            return [letters, word[len(letters) :]] if len(letters) < len(word) else [word]
+        return [p for p, _ in self.split(self.normalize(word))]
 
     def _learn(self, words: list[bytes]) -> None:
-        found = [self._word(w.decode()) for w in words]
-        length = np.fromiter(map(len, found), np.int64, len(found))
+        ids, ends = [], []
+        for word in words:
+            word = word.decode()
+            if "<|" in word:
+                ids += self.tokenizer.encode(word, add_special_tokens=False).ids
+            else:
+                for part in self._parts(word):
+                    ids += [token.id for token in self.model.tokenize(part)]
+            ends.append(len(ids))
+        length = np.diff(np.array([0, *ends]))
         self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
         self.start = np.r_[self.start, len(self.ids) + np.cumsum(length) - length]
         self.length = np.r_[self.length, length]
-        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(length.sum()))]
+        self.ids = np.r_[self.ids, np.array(ids, np.uint32)]
 
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """The ids of each UTF-8 text; null texts have none."""
         # Words are kept in lower case, but not where that could make a special token.
         split = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts]
-        words = set().union(*split)
-        new = words - self.index.keys()
-        if new and len(self.index) + len(new) > REMEMBERED:
-            self._forget()
-            new = words
-        if new:
-            self._learn(list(new))
         counts = np.fromiter(map(len, split), np.int64, len(split))
-        index = np.fromiter(map(self.index.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
+        words = list(chain.from_iterable(split))
+        if len(self.index) > REMEMBERED:
+            self._forget()
+        index = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(index < 0).tolist()
+        if unknown:
+            self._learn(list({words[i] for i in unknown}))
+            index[unknown] = [self.index[words[i]] for i in unknown]
         length = self.length[index]
         ends = np.cumsum(length)
         total = int(ends[-1]) if len(ends) else 0
