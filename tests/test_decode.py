@@ -74,3 +74,10 @@ def test_batch_summary_uses_array_order(landed):
     got = {r.batch_id: r for r in profile.batch_summary(decode.decode_responses(landed)).collect()}
     assert set(got) == {1, 2, 11}
     assert got[11].trade_count == 2 and got[11].span_ms == -10
+
+
+@pytest.mark.parametrize("body", ['[{"id":1}] xyz', '[{"id":1}][{"id":2}]', "[{'id':1}]", '[{"id":1}] }', '[{"id":1}], "end": 1}'])
+def test_bodies_that_are_not_one_json_value_are_rejected(spark, body):
+    # Made-up bodies, each with something behind or inside an otherwise good array.
+    found = decode.classify_responses(responses(spark, [(1, "BTC-USDT", 200, body)])).first()
+    assert (found.accepted, found.reason) == (False, "bad_body")

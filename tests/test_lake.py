@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import TINY_TRADES, tiny_lines, ts
 from tests.helpers import assert_same_rows
+from tickflow.plans.warehouse import Warehouse
+from tickflow.schemas import LAKE_STORED
 from tickflow.sources import csv_lake
 from tickflow.sources.lake import TradeLake, batch_rows_as_lake_rows
 
@@ -120,3 +125,62 @@ def test_csv_scan_checks_headers(spark, scratch):
         fh.write("1,1.0,100.0,100.0,2024-01-31 23:58:00+00:00,False,True,100.0,1.0\n")
     with pytest.raises(Exception):
         csv_lake.scan_csv_tree(spark, scratch).collect()
+
+
+def _trade(id_, ms, price=1.0, batch=1, symbol="AAA-BBB"):
+    time = None if ms is None else datetime.datetime.fromtimestamp(ms / 1000, datetime.timezone.utc)
+    day = (None, None, None) if time is None else (time.year, time.month, time.day)
+    row = {"id": id_, "price": price, "time": time, "year": day[0], "month": day[1], "day": day[2], "symbol": symbol, "batch_id": batch}
+    return tuple(row.get(f.name) for f in LAKE_STORED.fields)
+
+
+def _files(folder):
+    return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("part-*.parquet")}
+
+
+def test_merge_keeps_trades_without_time_or_id_and_repeats_safely(spark, scratch):
+    lake = TradeLake(spark, f"{scratch}/lake")
+    lake.merge(spark.createDataFrame([_trade(1, 1_714_000_000_000), _trade(2, 1_714_000_000_000)], LAKE_STORED))
+    batch = spark.createDataFrame([_trade(3, None, batch=2), _trade(None, 1_714_000_000_000, batch=2), _trade(1, 1_714_000_000_000, 5.0, 2)], LAKE_STORED)
+    lake.merge(batch)
+    expected = [(None, 1.0), (1, 5.0), (2, 1.0), (3, 1.0)]
+    found = lambda: sorted(((r.id, r.price) for r in lake.read().collect()), key=lambda r: r[0] or 0)
+    assert found() == expected
+    before = _files(f"{scratch}/lake")
+    lake.merge(batch)
+    lake.merge(batch)
+    assert found() == expected
+    assert _files(f"{scratch}/lake") == before
+
+
+def test_replace_keeps_trades_without_time(spark, scratch):
+    lake = TradeLake(spark, f"{scratch}/lake")
+    lake.replace(spark.createDataFrame([_trade(1, None), _trade(2, 1_714_000_000_000)], LAKE_STORED))
+    assert sorted(r.id for r in lake.read().collect()) == [1, 2]
+
+
+def test_failed_compaction_keeps_the_old_rows(spark, scratch, monkeypatch):
+    lake = TradeLake(spark, f"{scratch}/lake")
+    lake.write_all(spark.createDataFrame([_trade(1, 1_714_000_000_000), _trade(1, 1_714_000_000_000), _trade(2, 1_714_100_000_000)], LAKE_STORED))
+    untouched = {p for p in _files(f"{scratch}/lake") if "day=26" in p}
+    fail = F.udf(lambda x: 1 // 0, "double")
+    stage = lake._stage
+    monkeypatch.setattr(lake, "_stage", lambda df, path, partitioned=True: stage(df.withColumn("price", fail("price")) if partitioned else df, path, partitioned))
+    with pytest.raises(Exception):
+        lake.compact()
+    assert lake.read().count() == 3
+    monkeypatch.undo()
+    lake.compact()
+    assert sorted(r.id for r in lake.read().collect()) == [1, 2]
+    assert untouched and untouched <= set(_files(f"{scratch}/lake"))
+
+
+def test_failed_reload_keeps_the_old_table(spark, scratch):
+    store = Warehouse(spark, f"{scratch}/warehouse")
+    store.replace_table(spark.range(3).toDF("x"), "kept_table")
+    with pytest.raises(Exception):
+        store.replace_table(spark.range(3).select(F.udf(lambda x: 1 // 0, "long")("id").alias("x")), "kept_table")
+    assert spark.table("kept_table").count() == 3
+    store.replace_table(spark.range(5).toDF("y"), "kept_table")
+    assert spark.table("kept_table").columns == ["y"] and spark.table("kept_table").count() == 5
+    spark.sql("DROP TABLE kept_table")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickflow.schemas import WIRE_BODY
 
@@ -25,13 +26,20 @@ def distinct_batches(responses: DataFrame) -> DataFrame:
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``trades`` (parsed array or NULL), ``accepted`` and ``reason``.
 
-    ``from_json`` alone would read an error object as a one-element array, so
-    the body must also be a JSON array whose every element parsed as an object.
+    ``from_json`` alone would read an error object as a one-element array and
+    ignore what follows an array.  So the body is parsed as a field with another
+    one behind it, the body's hash, which is only found if the body is one whole
+    JSON value, and it must be an array whose every element parsed as an object.
     """
+    whole = F.from_json(
+        F.concat(F.lit('{"body":'), "body", F.lit(',"end":'), F.xxhash64("body"), F.lit("}")),
+        T.StructType([T.StructField("body", WIRE_BODY), T.StructField("end", T.LongType())]),
+        {"allowSingleQuotes": "false"},
+    )
     parsed = responses.withColumns({
         "_n": F.json_array_length("body"),
-        "trades": F.from_json("body", WIRE_BODY),
-    })
+        "_whole": whole,
+    }).withColumn("trades", F.when(F.col("_whole.end") == F.xxhash64("body"), F.col("_whole.body")))
     good_status = F.col("status").isNotNull() & (F.col("status") == 200)
     good_body = (
         F.col("body").isNotNull()
@@ -44,7 +52,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         "accepted": F.coalesce(good_status & good_body, F.lit(False)),
         "reason": F.when(~F.coalesce(good_status, F.lit(False)), F.lit(REASON_HTTP_STATUS))
                    .when(~F.coalesce(good_body, F.lit(False)), F.lit(REASON_BAD_BODY)),
-    }).drop("_n")
+    }).drop("_n", "_whole")
 
 
 def accepted_responses(responses: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -33,11 +33,15 @@ class Warehouse:
 
     def replace_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name``, replacing any earlier version, and return the table."""
+        location = self.location(name)
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(location)
+        # The old version stays in the catalog until the new one is complete.
         self._ensure_database(name)
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.location(name))
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.catalog.createTable(name, path=location, source="parquet")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(name)
+            self.spark.catalog.recoverPartitions(name)
         return self.spark.table(name)
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:

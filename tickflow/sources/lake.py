@@ -56,6 +56,12 @@ def batch_rows_as_lake_rows(processed: DataFrame) -> DataFrame:
     return p.select(*STORED_COLUMNS, *([] if "pos" not in p.columns else ["pos"]))
 
 
+def matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on all columns of ``keys``, where missing values equal each other."""
+    a, b = rows.alias("a"), keys.alias("b")
+    return a.join(b, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys.columns], how)
+
+
 class TradeLake:
     """A partitioned Parquet store at ``path``, keyed by ``key``.
 
@@ -167,8 +173,7 @@ class TradeLake:
         # Partitions left with no rows would be skipped by a dynamic overwrite;
         # each is overwritten with an empty write instead.  There are at most
         # as many as partitions touched by the batches.
-        emptied = touched.join(staged.select(*self.partition_by).distinct(), self.partition_by,
-                               "left_anti")
+        emptied = matching(touched, staged.select(*self.partition_by).distinct(), "left_anti")
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(*self.partition_by).parquet(self.path)
         data_schema = T.StructType([f for f in self.schema.fields if f.name not in self.partition_by])
@@ -182,8 +187,8 @@ class TradeLake:
 
         Returns the touched partitions.
         """
-        top = batch_rows.groupBy(*self.partition_by).agg(F.max(version).alias("_top"))
-        winners = batch_rows.join(top, self.partition_by).where(F.col(version) == F.col("_top"))
+        top = batch_rows.groupBy(*self.partition_by).agg(F.max(version).alias(version))
+        winners = matching(batch_rows, top, "left_semi")
         return self._swap_in(winners.select(*self.columns), top.select(*self.partition_by))
 
     def merge(self, batch_rows: DataFrame, version: str | None = "batch_id",
@@ -193,8 +198,11 @@ class TradeLake:
         With a ``version`` column the row of the highest version wins, among
         the incoming rows and the batch rows already stored, so batches may
         arrive in any order and more than once.  Without one, incoming rows
-        replace stored rows of the same key.  With ``changed_days`` (a path),
-        the (symbol, trade_date) pairs whose rows change are written there.
+        replace stored rows of the same key.  Rows that are stored already change
+        nothing, so merging again rewrites no partition.  A missing key value is
+        a value like any other.  With ``changed_days`` (a path), the (symbol,
+        trade_date) pairs that the batch and the rows it meets belong to are
+        written there, on a repeated merge too.
         """
         order_cols = [c for c in (version, tie_break) if c and c in batch_rows.columns]
         value = F.struct(*self.columns)
@@ -216,29 +224,32 @@ class TradeLake:
         # partitions that change are read again for the rewrite.
         base = self._staging_path()
         incoming = self._stage(incoming, f"{base}/incoming", False)
-        keys = incoming.select(*self.key)
         lake = self.read()
         search = lake
         if "symbol" in self.partition_by and "symbol" in self.key:
             pairs = [r[0] for r in incoming.select("symbol").distinct().collect()]
             in_pairs = F.col("symbol").isin([p for p in pairs if p is not None])
             search = lake.where(in_pairs | F.col("symbol").isNull() if None in pairs else in_pairs)
-        matched = self._stage(search.join(keys, self.key, "left_semi"), f"{base}/matched", False)
+        matched = self._stage(matching(search, incoming.select(*self.key), "left_semi"), f"{base}/matched", False)
         if version:
-            stored_batches = matched.where(F.col(version).isNotNull())
-            winners = incoming.unionByName(stored_batches).groupBy(*self.key).agg(
-                F.max_by(value, F.col(version)).alias("_r")).select("_r.*")
+            newest = matched.groupBy(*self.key).agg(F.max(version).alias("_stored"))
+            i, m = incoming.alias("i"), newest.alias("m")
+            same = [F.col(f"i.{k}").eqNullSafe(F.col(f"m.{k}")) for k in self.key]
+            winners = i.join(m, [*same, F.col("m._stored") >= F.col(f"i.{version}")], "left_anti")
         else:
-            winners = incoming
-        touched = self.partition_list(
-            winners.select(*self.partition_by).unionByName(matched.select(*self.partition_by)))
-        kept = lake.where(self.in_partitions(touched)).join(keys, self.key, "left_anti")
+            winners = incoming.subtract(matched.select(*self.columns))
+        winners = self._stage(winners, f"{base}/winners", False)
         if changed_days is not None:
-            # (symbol, UTC trade date) whose rows change: where winners land and
-            # where the rows they replace were traded.  Staged before the swap.
-            days = winners.select("symbol", utc_date("time").alias("trade_date")).unionByName(
+            days = incoming.select("symbol", utc_date("time").alias("trade_date")).unionByName(
                 matched.select("symbol", utc_date("time").alias("trade_date"))).distinct()
             self._stage(days, changed_days, False)
+        keys = winners.select(*self.key)
+        left = matching(matched, keys, "left_semi")
+        touched = self.partition_list(
+            winners.select(*self.partition_by).unionByName(left.select(*self.partition_by)))
+        if not touched:
+            return self._partition_frame([])
+        kept = matching(lake.where(self.in_partitions(touched)), keys, "left_anti")
         return self._swap_in(kept.unionByName(winners.select(*self.columns)),
                              self._partition_frame(touched))
 
@@ -250,15 +261,18 @@ class TradeLake:
         """
         group_cols = groups.columns
         touched = self.partition_list(groups)
-        kept = self.read().where(self.in_partitions(touched)).join(groups, group_cols, "left_anti")
+        kept = matching(self.read().where(self.in_partitions(touched)), groups.select(*group_cols), "left_anti")
         return self._swap_in(kept.unionByName(rows.select(*self.columns)), self._partition_frame(touched))
 
     def compact(self) -> None:
-        """Rewrite the lake with one row per key, dropping repeated lines.
+        """Keep one row per key, dropping repeated lines.
 
-        The compacted copy is written completely before it replaces the old files.
+        Only partitions that hold a repeated key are rewritten, and each is
+        replaced only once its new files are complete.
         """
-        staged_path = self._staging_path()
-        self._prepare(self.read().dropDuplicates(self.key)).write.mode("overwrite") \
-            .partitionBy(*self.partition_by).parquet(staged_path)
-        self.write_all(self.spark.read.schema(self.schema).parquet(staged_path))
+        lake = self.read()
+        repeated = lake.groupBy(*self.key).count().where("count > 1").select(*self.key)
+        touched = self.partition_list(matching(lake, repeated, "left_semi"))
+        if touched:
+            rows = lake.where(self.in_partitions(touched)).dropDuplicates(self.key)
+            self._swap_in(rows, self._partition_frame(touched))

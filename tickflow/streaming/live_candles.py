@@ -195,9 +195,12 @@ class LiveCandles:
         # Only the trade days present in this batch are read from the key set
         # (a partition filter); a batch spans few days however long the stream.
         days = [r[0] for r in firsts.select("trade_day").distinct().collect() if r[0] is not None]
-        seen = self._read("seen", SEEN).where((F.col("epoch") < epoch) & F.col("trade_day").isin(days)) \
-            .alias("s")
-        cond = [F.col(f"f.{k}").eqNullSafe(F.col(f"s.{k}")) for k in ("trade_day", "symbol", "trade_id")]
+        here = F.col("trade_day").isin(days)
+        if not firsts.where("trade_id is null or trade_day is null").isEmpty():
+            # Trades without an id count as one per pair, whatever their day.
+            here = here | F.col("trade_id").isNull() | F.col("trade_day").isNull()
+        seen = self._read("seen", SEEN).where((F.col("epoch") < epoch) & here).alias("s")
+        cond = [F.col(f"f.{k}").eqNullSafe(F.col(f"s.{k}")) for k in ("symbol", "trade_id")]
         new = firsts.alias("f").join(seen, cond, "left_anti").select("f.*")
         new = new.withColumns({
             "_price": decimal_text_to_double("price"),
@@ -225,9 +228,8 @@ class LiveCandles:
             F.max("high").alias("high"), F.min("low").alias("low"),
             F.sum("volume").alias("volume"), F.sum("trade_count").cast("long").alias("trade_count"))
 
-        # Repeated deliveries carry their first arrival's trade time, so the
-        # batch's largest trade time is that of its first arrivals.
-        batch_max = firsts.agg(F.max("trade_time")).first()[0]
+        # Over all messages: trades without an id share one first arrival, but each moves the clock.
+        batch_max = trades.agg(F.max("trade_time")).first()[0]
         new_max = max([v for v in (prior_max, batch_max) if v is not None], default=None)
         wm_after = None if new_max is None else new_max - self.lateness_ms
         closes = (F.col("start_ms") + self.step_ms <= F.lit(wm_after)) if wm_after is not None else F.lit(False)
