@@ -78,8 +78,11 @@ class ToxicityModel:
         return len(words), maximal_runs(*zip(*found), COST) if found else []
 
     def evidence(self, words: int, total: float) -> float:
-        """Minus the logarithm of how often chance gives such a total in so long a text, but for a constant."""
-        return max(-10.0, self.scale * total - float(np.log(max(words, 1))))
+        """Minus the logarithm of how often chance gives such a total in so long a text, but for a constant.
+
+        Without a passage it is as low as it gets.
+        """
+        return max(-10.0, self.scale * total - float(np.log(max(words, 1)))) if total > 0 else -10.0
 
     def probability(self, evidence):
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.level, -30, 30)))
