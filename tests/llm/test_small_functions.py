@@ -48,7 +48,9 @@ def test_packing_plan_places_every_piece_and_leaves_little_room():
         plan = packing.plan_sequences(counts, size)
         assert all(sum(n * k for n, k in used.items()) <= size for _, used in plan)
         assert {n: sum(t * u.get(n, 0) for t, u in plan) for n in counts} == counts
-    # Only with many short pieces can sequences be full.
+    # Where pieces are short against the sequence, sequences must be nearly full.
+    size = 300
+    plan = packing.plan_sequences(counts, size)
     assert sum(t for t, _ in plan) <= 1.02 * sum(n * k for n, k in counts.items()) / size + 1
 
 
