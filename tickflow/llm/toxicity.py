@@ -92,7 +92,8 @@ class ToxicityModel:
         scores = [float(self.probability(self.evidence(words, total))) for *_, total in runs]
         toxic = [(run, score) for run, score in zip(runs, scores) if score >= TOXIC]
         places = LETTERS.places(text, [(a, b + 1) for (a, b, _), _ in toxic]) if toxic else []
-        least = float(self.probability(self.evidence(words, 0.0)))
+        # Few labels may teach nothing; a text is never toxic without a passage that shows it.
+        least = min(TOXIC / 2, float(self.probability(self.evidence(words, 0.0))))
         return {
             "score": max([least, *scores]),
             "passages": [{"at": a, "to": b, "score": score} for (a, b), (_, score) in zip(places, toxic)],
