@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 PART = 4096
 BLOCK = 1024
+FEW = 64
 LINKS = "a long, b long"
 
 
@@ -50,18 +51,36 @@ class _Part:
                         self.label[self.label == b] = a
 
 
+def _worth_comparing(starts: np.ndarray, bits: np.ndarray, radius: int) -> np.ndarray:
+    """Which runs of fingerprints may hold a near pair: all of over FEW, and those that do.
+
+    Short runs are looked through together, each fingerprint against the d-th after it.
+    """
+    sizes = np.diff(np.r_[starts, len(bits)])
+    worth = sizes > FEW
+    few = np.repeat(~worth, sizes)
+    run, bits = np.repeat(np.arange(len(starts)), sizes)[few], bits[few]
+    for d in range(1, int(sizes[~worth].max(initial=0))):
+        near = (run[d:] == run[:-d]) & (np.bitwise_count(bits[d:] ^ bits[:-d]) <= radius)
+        worth[run[d:][near]] = True
+    return worth
+
+
 def _compare(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     key, part = None, None
     for batch in batches:
         tile, share, held, bits, nodes = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
         bits = bits.view(np.uint64)
-        starts = np.flatnonzero(np.r_[True, (tile[1:] != tile[:-1]) | (share[1:] != share[:-1])]) if len(tile) else []
+        if not len(tile):
+            continue
+        starts = np.flatnonzero(np.r_[True, (tile[1:] != tile[:-1]) | (share[1:] != share[:-1])])
+        worth = _worth_comparing(starts, bits, radius)
+        # The first and the last run may go on in another batch.
+        worth[[0, -1]] = True
         out = []
-        for start, end in zip(starts, [*starts[1:], len(tile)]):
+        for start, end in zip(starts[worth], np.r_[starts[1:], len(tile)][worth]):
             if key != (tile[start], share[start]):
                 key, part = (tile[start], share[start]), None
-                if end - start == 1 and end < len(tile):
-                    continue
             mine = held[start:end]
             if mine.any():
                 add = slice(start, start + int(mine.sum()))

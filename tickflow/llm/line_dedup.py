@@ -9,8 +9,7 @@ linked if their edit similarity is high enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import chain
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -31,38 +30,45 @@ LEAST_WORDS = 10
 PART = 2000
 PART_BYTES = 32 << 20
 
-_hash = partial(xxh64_intdigest, seed=0)
-_LINES = "doc long, doc_id long, at int, line long, bits long, text binary"
+_LINES = "doc long, doc_id long, at int, line long, bits long"
 
+#: For each byte, a number whose eight bytes are the byte's bits: such numbers add up to eight counts at once.
+_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+_COUNTED = 255
+_STEP = 1000
 
-def simhashes(lines: list[list[bytes]]) -> np.ndarray:
-    """The SimHash of each line's words; each line has words."""
-    out = []
-    for start in range(0, len(lines), 2000):
-        part = lines[start : start + 2000]
-        counts = np.fromiter(map(len, part), np.int64, len(part))
-        hashes = np.fromiter(map(_hash, chain.from_iterable(part)), np.uint64, int(counts.sum()))
-        bits = np.unpackbits(hashes.astype(">u8").view(np.uint8)).reshape(-1, 64)
-        sums = np.add.reduceat(bits, np.cumsum(counts) - counts, axis=0, dtype=np.int32)
-        out.append(np.packbits(2 * sums > counts[:, None], axis=1).view(">u8").ravel().astype(np.uint64))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+
+def simhashes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The SimHash of each line from the 64-bit hashes of all lines' words; ``counts`` has each line's words, at least one."""
+    # Bits are counted in bytes, so a line is counted in pieces of up to 255 words.
+    pieces = -(-counts // _COUNTED)
+    first = np.cumsum(pieces) - pieces
+    starts = np.repeat(np.cumsum(counts) - counts - _COUNTED * first, pieces) + _COUNTED * np.arange(pieces.sum())
+    ends, sums = np.r_[starts[_STEP::_STEP], len(hashes)], []
+    for k, end in zip(range(0, len(starts), _STEP), ends):
+        part = starts[k : k + _STEP]
+        spread = _SPREAD[hashes[part[0] : end].astype(">u8").view(np.uint8)].reshape(-1, 8)
+        sums.append(np.add.reduceat(spread, part - part[0], axis=0))
+    sums = np.add.reduceat(np.concatenate(sums).view(np.uint8).reshape(-1, 64), first, axis=0, dtype=np.int64)
+    return np.packbits(2 * sums > counts[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
 
 
 def _lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        rows, words = [], []
+        rows, hashes, counts = [], [], []
         for doc, name, text in zip(batch.column("doc").to_pylist(), batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
             for at, line in enumerate((text or b"").split(b"\n")):
-                if len(found := LETTERS_AND_DIGITS(line)) >= least:
-                    joined = b" ".join(found)
-                    rows.append((doc, name, at, _hash(joined), joined))
-                    words.append(found)
+                if len(words := LETTERS_AND_DIGITS(line)) >= least:
+                    rows.append((doc, name, at, xxh64_intdigest(b" ".join(words))))
+                    hashes.append(np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)))
+                    counts.append(len(words))
         if rows:
-            doc, name, at, line, text = zip(*rows)
+            doc, name, at, line = zip(*rows)
+            bits = simhashes(np.concatenate(hashes), np.array(counts))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc, pa.int64()), pa.array(name, pa.int64()), pa.array(at, pa.int32()),
-                 pa.array(np.array(line, np.uint64).view(np.int64)), pa.array(simhashes(words).view(np.int64)), pa.array(text, pa.binary())],
-                names=["doc", "doc_id", "at", "line", "bits", "text"],
+                 pa.array(np.array(line, np.uint64).view(np.int64)), pa.array(bits.view(np.int64))],
+                names=["doc", "doc_id", "at", "line", "bits"],
             )
 
 
@@ -74,6 +80,8 @@ def within_edits(a: list, b: list, most: int) -> bool:
     n, m = len(a), len(b)
     if abs(n - m) > most:
         return False
+    if n == m and sum(map(ne, a, b)) <= most:
+        return True
     reach = {0: 0}
     for edits in range(most + 1):
         for k, i in reach.items():
@@ -94,7 +102,7 @@ def within_edits(a: list, b: list, most: int) -> bool:
 def _similar(lines: list[tuple[int, int, bytes]], radius: int, similarity: float) -> list[tuple[int, int]]:
     """Links that connect the similar ones among lines ``(line, bits, text)``; linked ones are not compared again."""
     bits = np.array([b for _, b, _ in lines], np.int64).view(np.uint64)
-    words = [text.split() for *_, text in lines]
+    words = [LETTERS_AND_DIGITS(text) for *_, text in lines]
     label, links = np.arange(len(lines)), []
     for i in range(len(lines) - 1):
         near = np.flatnonzero((np.bitwise_count(bits[i + 1 :] ^ bits[i]) <= radius) & (label[i + 1 :] != label[i])) + i + 1
@@ -126,15 +134,27 @@ def _verify(batches: Iterator[pa.RecordBatch], radius: int, similarity: float) -
         yield links()
 
 
-def _similar_links(lines: DataFrame, radius: int, similarity: float) -> DataFrame:
-    """Links between different lines (``line``, ``bits``, ``text``) that are similar."""
+def _with_texts(docs: DataFrame, lines: DataFrame, near: DataFrame) -> DataFrame:
+    """Fetch the text of each near line from one of the documents that have it."""
+    place = F.min(F.struct("doc", "at", "bits")).alias("place")
+    places = lines.join(small_or_shuffled(near), "line").groupBy("line", "component").agg(place)
+    wanted = places.groupBy("place.doc").agg(F.collect_list(F.struct("line", "component", "place.at", "place.bits")).alias("wanted"))
+    wanted = stored(wanted, "near-line-places")
+    split = docs.join(small_or_shuffled(wanted), "doc").select(F.split("text", "\n").alias("lines"), "wanted")
+    found = split.select("lines", F.explode("wanted").alias("near"))
+    text = F.get("lines", F.col("near.at")).cast("binary").alias("text")
+    # Repeated rows of a document give the same line again.
+    return found.select("near.line", "near.component", "near.bits", text).dropDuplicates(["line"])
+
+
+def _similar_links(docs: DataFrame, lines: DataFrame, radius: int, similarity: float) -> DataFrame:
+    """Links between different ``lines`` (``doc``, ``at``, ``line``, ``bits``) of ``docs`` that are similar."""
     single = stored(lines.groupBy("line").agg(F.first("bits").alias("bits")), "different-lines")
     size = 64 // (radius + 1)
     blocks = [F.shiftrightunsigned("bits", k * size).bitwiseAND((1 << size) - 1) * (radius + 1) + k for k in range(radius + 1)]
     tiles = single.select(F.explode(F.array(*blocks)).alias("tile"), F.lit(True).alias("own"), "bits", F.col("line").alias("node"))
     near = stored(connected_components(near_links(tiles, radius)).withColumnRenamed("node", "line"), "near-lines")
-    texts = lines.join(small_or_shuffled(near), "line").groupBy("line", "component").agg(F.first("bits").alias("bits"), F.first("text").alias("text"))
-    texts = stored(texts, "near-line-texts")
+    texts = stored(_with_texts(docs, lines, near), "near-line-texts")
     parts = F.ceil(F.greatest(F.count("*") / PART, F.sum(F.length("text")) / PART_BYTES)).cast("int")
     sized = texts.join(texts.groupBy("component").agg(parts.alias("parts")), "component")
     sized = sized.withColumn("part", F.pmod(F.xxhash64("line"), F.col("parts")).cast("int"))
@@ -151,8 +171,8 @@ def repeated_lines(docs: DataFrame, radius: int, similarity: float, least_words:
 
     ``docs`` has ``doc`` (a number for id and text), ``doc_id`` and ``text``.
     """
-    lines = stored(docs.mapInArrow(lambda b: _lines(b, least_words), _LINES), "lines", "zstd")
-    groups = connected_components(_similar_links(lines, radius, similarity)).withColumnRenamed("node", "line")
+    lines = stored(docs.mapInArrow(lambda b: _lines(b, least_words), _LINES), "lines")
+    groups = connected_components(_similar_links(docs, lines, radius, similarity)).withColumnRenamed("node", "line")
     places = lines.select("line", F.struct("doc_id", "doc", "at").alias("place"))
     places = places.join(groups, "line", "left").select(F.coalesce("component", "line").alias("line"), "place")
     first = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
