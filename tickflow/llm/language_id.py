@@ -11,7 +11,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ LABELLED = 20_000
 #: Words whose scores a task remembers.
 REMEMBERED = 500_000
 
+#: Words that are scored or labelled together.
+TOGETHER = 20_000
+
 #: First and last code point of letters by script; all other letters count as one script.
 SCRIPTS = {
     "latin": [(0x0041, 0x024F), (0x1E00, 0x1EFF)],
@@ -52,9 +56,10 @@ _ARROW = pa.struct([
 ])
 
 
-def script(word: str) -> str:
-    """The script of a word's first letter."""
-    code = ord(word[0])
+@lru_cache(maxsize=10_000)
+def script(letter: str) -> str:
+    """The script of a letter."""
+    code = ord(letter)
     return next((name for name, ranges in SCRIPTS.items() if any(a <= code <= b for a, b in ranges)), "other")
 
 
@@ -73,31 +78,43 @@ class LanguageModel:
     shares: dict[str, np.ndarray]
     scripts: dict[str, np.ndarray]
     _index: dict[str, int] = field(default_factory=dict)
-    _scores: list[np.ndarray] = field(default_factory=list)
 
-    def _score(self, word: str) -> np.ndarray:
-        """Score by language; languages that don't use the script are out, and an unknown script tells nothing."""
-        total = sum((self.shares[t] for t in trigrams(word) if t in self.shares), np.zeros(len(self.langs)))
-        users = self.scripts.get(script(word))
-        return total - total.max() - (0 if users is None else np.where(users, 0, 50.0))
+    def __post_init__(self):
+        # Row 0 stands for trigrams that were never seen and tell nothing.
+        self._row = {t: i for i, t in enumerate(self.shares, 1)}
+        self._shares = np.array([np.zeros(len(self.langs)), *self.shares.values()])
+        self._scores = np.zeros((0, len(self.langs)))
+
+    def _score(self, words: list[str]) -> np.ndarray:
+        """Scores by language; languages that don't use a word's script are out, and an unknown script tells nothing."""
+        parts = [trigrams(word) for word in words]
+        counts = np.fromiter(map(len, parts), np.int64, len(parts))
+        rows = np.fromiter(map(self._row.get, chain.from_iterable(parts), repeat(0)), np.int64, int(counts.sum()))
+        total = np.add.reduceat(self._shares[rows], np.cumsum(counts) - counts, axis=0)
+        total -= total.max(axis=1, keepdims=True)
+        everyone = np.ones(len(self.langs), bool)
+        users = np.array([self.scripts.get(script(word[0]), everyone) for word in words])
+        return total - np.where(users, 0, 50.0)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
+        """Where in the table of scores each word is; new words are added to it."""
         if len(self._index) > REMEMBERED:
             self._index.clear()
-            self._scores.clear()
-        for word in set(words) - self._index.keys():
-            self._index[word] = len(self._scores)
-            self._scores.append(self._score(word))
+            self._scores = self._scores[:0]
+        new = list(set(words) - self._index.keys())
+        self._index.update(zip(new, range(len(self._index), len(self._index) + len(new))))
+        scores = [self._score(new[at : at + TOGETHER]) for at in range(0, len(new), TOGETHER)]
+        self._scores = np.concatenate([self._scores, *scores])
         return np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
 
     def judge(self, batch: list[str | None]) -> Iterator[dict]:
-        found = [_WORD.findall((t or "").lower()) for t in batch]
+        found = [_WORD.findall((t or "").lower()) if self.langs else [] for t in batch]
         index = self.word_scores(list(chain.from_iterable(found)))
-        table, at = np.array(self._scores).reshape(-1, max(1, len(self.langs))), 0
+        at = 0
         for text, words in zip(batch, found):
-            scores = table[index[at : at + len(words)]]
+            scores = self._scores[index[at : at + len(words)]]
             at += len(words)
-            if not words or not self.langs:
+            if not words:
                 yield {"lang": UNKNOWN, "score": 0.0, "spans": []}
                 continue
             path = best_path(scores, SWITCH)
@@ -122,17 +139,21 @@ def best_path(scores: np.ndarray, switch: float) -> np.ndarray:
     # Where no run of words favours another language by the penalty, one language holds throughout.
     if (lead - np.minimum.accumulate(lead, axis=0)).max() <= switch:
         return np.full(len(scores), best)
-    total, back = scores[0], np.empty(scores.shape, np.int32)
-    stay = np.arange(scores.shape[1])
-    for i in range(1, len(scores)):
-        top = int(total.argmax())
-        moved = total[top] - switch > total
-        back[i] = np.where(moved, top, stay)
-        total = np.where(moved, total[top] - switch, total) + scores[i]
+    # For a few languages, plain lists are faster than arrays; arrays keep the way back of long texts small.
+    total, top, moved = scores[0].tolist(), np.empty(len(scores), np.int32), np.empty(scores.shape, bool)
+    for at in range(1, len(scores), TOGETHER):
+        tops, moves = [], []
+        for row in scores[at : at + TOGETHER].tolist():
+            most = max(total)
+            least = most - switch
+            tops.append(total.index(most))
+            moves.append([t < least for t in total])
+            total = [(least if t < least else t) + s for t, s in zip(total, row)]
+        top[at : at + len(tops)], moved[at : at + len(tops)] = tops, moves
     path = np.empty(len(scores), np.int64)
-    path[-1] = total.argmax()
+    path[-1] = total.index(max(total))
     for i in range(len(scores) - 1, 0, -1):
-        path[i - 1] = back[i, path[i]]
+        path[i - 1] = top[i] if moved[i, path[i]] else path[i]
     return path
 
 
@@ -142,7 +163,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
             own = counts.setdefault(lang, Counter())
             for word, n in Counter(_WORD.findall((text or "").lower())).items():
-                own[f" {script(word)}"] += n
+                own[f" {script(word[0])}"] += n
                 for t in trigrams(word):
                     own[t] += n
     rows = [(lang, t, n) for lang, own in counts.items() for t, n in own.items()]
