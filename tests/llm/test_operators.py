@@ -149,6 +149,19 @@ def test_archives(spark, scratch):
         assert entry["record_id"].encode() in gzip.decompress(data)
 
 
+def test_archives_with_dots_in_their_names_stay_apart(spark, scratch):
+    raw = Path(f"{scratch}/dotted")
+    raw.mkdir()
+    for k in range(2):
+        record = f"WARC/1.1\r\nWARC-Record-ID: <urn:page:{k}>\r\nContent-Length: 1\r\n\r\n{k}\r\n\r\n"
+        (raw / f"example.com-0000{k}.warc.gz").write_bytes(gzip.compress(record.encode()))
+    written = warc.normalise_archives(spark, str(raw), f"{scratch}/dotted-apart").collect()
+    assert {(Path(r.archive).name, r.records) for r in written} == {(f"example.com-0000{k}.warc.gz", 1) for k in range(2)}
+    (raw / "example.com-00000.gz").write_bytes(gzip.compress(b""))
+    with pytest.raises(ValueError, match="would both become"):
+        warc.normalise_archives(spark, str(raw), f"{scratch}/dotted-clash")
+
+
 def test_pipeline_on_odd_and_empty_tables(spark, docs, scratch):
     columns = ["doc_id", "text", "lang", "source", "n_chars"]
     labels = spark.createDataFrame([(7, 1), (1, 0)], "doc_id long, toxic int")

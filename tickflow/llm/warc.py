@@ -94,11 +94,11 @@ def read_record(stream) -> tuple[bytes, dict[str, str], bytes] | None:
     return b"".join(head), fields, block
 
 
-def _normalise(source: str, folder: str) -> tuple[str, int]:
-    """Rewrite one archive; files appear under their final names only when they are whole."""
+def _normalise(source: str, folder: str, name: str) -> tuple[str, int]:
+    """Rewrite one archive as ``name``; files appear under their final names only when they are whole."""
     system, path = _open(source)
     to_system, to_folder = _open(folder)
-    target = f"{to_folder}/{path.rpartition('/')[2].partition('.')[0]}.warc.gz"
+    target = f"{to_folder}/{name}.warc.gz"
     draft, index, at = f"{target}.{uuid.uuid4().hex}", [], 0
     with system.open_input_stream(path, compression=None) as packed, gzip.GzipFile(fileobj=packed) as stream, to_system.open_output_stream(draft, compression=None) as out:
         while record := read_record(stream):
@@ -109,7 +109,7 @@ def _normalise(source: str, folder: str) -> tuple[str, int]:
             at += len(member)
     with to_system.open_output_stream(f"{draft}.index", compression=None) as out:
         out.write("".join(f"{line}\n" for line in index).encode())
-    to_system.move(f"{draft}.index", target.replace(".warc.gz", ".index.json"))
+    to_system.move(f"{draft}.index", f"{to_folder}/{name}.index.json")
     to_system.move(draft, target)
     return target, len(index)
 
@@ -119,18 +119,23 @@ def normalise_archives(spark: SparkSession, source: str, folder: str) -> DataFra
 
     Each archive is inflated once, as a stream, so memory holds one record.  Beside
     ``NAME.warc.gz`` lies ``NAME.index.json`` with a line per record: ``archive``,
-    ``record_id``, ``offset``, ``length``.  Returns ``archive`` and ``records``, once all
+    ``record_id``, ``offset``, ``length``.  NAME is the name of the source file without
+    ``.warc.gz``, ``.txt.gz`` or ``.gz``; two files that would get the same one are an
+    error, before anything is written.  Returns ``archive`` and ``records``, once all
     are written.  Members that are already apart stay so; blank lines between
     records are dropped.  A record that is cut off is an error.
     """
+    name = F.regexp_replace(F.substring_index("path", "/", -1), r"(\.warc|\.txt)?\.gz$", "")
+    files = spark.read.format("binaryFile").load(source).select("path", name.alias("name"))
+    if clash := files.groupBy("name").agg(F.min("path").alias("a"), F.max("path").alias("b"), F.count("*").alias("n")).where("n > 1").first():
+        raise ValueError(f"{clash.a} and {clash.b} would both become {clash.name}.warc.gz")
     system, path = _open(folder)
     system.create_dir(path, recursive=True)
-    files = spark.read.format("binaryFile").load(source).select("path")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in batch.column("path").to_pylist():
-                target, n = _normalise(name, folder)
+            for file, name in zip(*(c.to_pylist() for c in batch.columns)):
+                target, n = _normalise(file, folder, name)
                 yield pa.RecordBatch.from_arrays([pa.array([target]), pa.array([n], pa.int64())], names=["archive", "records"])
 
     tasks = max(1, min(files.count(), 10_000))
