@@ -54,6 +54,12 @@ def test_repeated_lines(docs):
     assert texts[4] is None and texts[5] == "" and texts[10] == "short line"
 
 
+def test_short_lines_are_deduplicated(spark):
+    rows = [(1, "Read more\n---\n今天天气很好我们去公园散步吧"), (2, "read more!\n---\nnew\n今天天气很好我们去公园散步吧"), (3, "Read less")]
+    cleaned = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string"), count="n").collect()
+    assert {r.doc_id: (r.text, r.n) for r in cleaned} == {1: (rows[0][1], 0), 2: ("---\nnew", 2), 3: ("Read less", 0)}
+
+
 def test_test_passages_are_cut(spark, docs):
     items = spark.createDataFrame([(1, ITEM), (2, None), (None, "")], "item_id long, text string")
     cleaned = decontaminate.remove_test_text(docs, items)

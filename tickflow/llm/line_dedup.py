@@ -24,7 +24,6 @@ from tickflow.llm.words import LETTERS_AND_DIGITS
 
 RADIUS = 3
 SIMILARITY = 0.8
-LEAST_WORDS = 10
 
 #: Lines and bytes of text that are compared in one place; larger groups are compared part by part.
 PART = 2000
@@ -53,12 +52,12 @@ def simhashes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(2 * sums > counts[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
 
 
-def _lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         rows, hashes, counts = [], [], []
         for doc, name, text in zip(batch.column("doc").to_pylist(), batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
             for at, line in enumerate((text or b"").split(b"\n")):
-                if len(words := LETTERS_AND_DIGITS(line)) >= least:
+                if words := LETTERS_AND_DIGITS(line):
                     rows.append((doc, name, at, xxh64_intdigest(b" ".join(words))))
                     hashes.append(np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)))
                     counts.append(len(words))
@@ -166,12 +165,12 @@ def _similar_links(docs: DataFrame, lines: DataFrame, radius: int, similarity: f
     return met.mapInArrow(lambda batches: _verify(batches, radius, similarity), "a long, b long")
 
 
-def repeated_lines(docs: DataFrame, radius: int, similarity: float, least_words: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, radius: int, similarity: float) -> DataFrame:
     """``(doc, gone)``: which lines of a document repeat a line that stays elsewhere.
 
     ``docs`` has ``doc`` (a number for id and text), ``doc_id`` and ``text``.
     """
-    lines = stored(docs.mapInArrow(lambda b: _lines(b, least_words), _LINES), "lines")
+    lines = stored(docs.mapInArrow(_lines, _LINES), "lines")
     groups = connected_components(_similar_links(docs, lines, radius, similarity)).withColumnRenamed("node", "line")
     places = lines.select("line", F.struct("doc_id", "doc", "at").alias("place"))
     places = places.join(groups, "line", "left").select(F.coalesce("component", "line").alias("line"), "place")
@@ -180,16 +179,14 @@ def repeated_lines(docs: DataFrame, radius: int, similarity: float, least_words:
     return gone.groupBy("place.doc").agg(F.collect_set("place.at").alias("gone"))
 
 
-def dedup_lines(
-    docs: DataFrame, radius: int = RADIUS, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS, count: str | None = None
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, radius: int = RADIUS, similarity: float = SIMILARITY, count: str | None = None) -> DataFrame:
     """Remove lines that nearly repeat another line, in the same or another document.
 
     Two lines are linked if their SimHashes differ in at most ``radius`` bits and
     ``1 - edits / words of the longer`` is at least ``similarity``, or if their
     words are equal.  Of each connected group, the occurrence in the document
     with the smallest ``doc_id`` stays (null ids come first), there the first one.
-    Lines of fewer than ``least_words`` words always stay.  All rows and columns
+    Lines without a word always stay.  All rows and columns
     stay; only ``text`` changes, which may become empty.  Null texts stay null.
     Rows that repeat both id and text count as one document.  ``count`` names an
     extra column for the number of removed lines.
@@ -198,7 +195,7 @@ def dedup_lines(
     while {key, gone} & set(docs.columns):
         key, gone = key + "_", gone + "_"
     document = F.xxhash64(F.col("doc_id").cast("long"), "text")
-    repeated = repeated_lines(docs.select(document.alias("doc"), F.col("doc_id").cast("long"), "text"), radius, similarity, least_words)
+    repeated = repeated_lines(docs.select(document.alias("doc"), F.col("doc_id").cast("long"), "text"), radius, similarity)
     repeated = stored(repeated.select(F.col("doc").alias(key), F.col("gone").alias(gone)), "repeated-lines")
     left = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains(gone, at))
     text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
