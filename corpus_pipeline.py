@@ -40,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that ten or more successive words share with the table ``benchmark``; the documents stay."""
+    """Cut passages that share ten successive words, or most of an item, with the table ``benchmark``; the documents stay."""
     return _counted(remove_test_text(docs, table(spark, folder, "benchmark")))
 
 

@@ -68,6 +68,17 @@ def test_test_passages_are_cut(spark, docs):
     assert after - before == {(6, f"{LINES[3]} {LINES[4]}")}
 
 
+def test_items_with_changed_words_are_cut(spark):
+    words = ITEM.split()
+    words[8::9] = ["changed"] * len(words[8::9])
+    rows = [(1, f"{LINES[3]} {' '.join(words)} {LINES[4]}"), (2, f"{LINES[3]} {' '.join(words[:8])} {LINES[4]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    cleaned = {r.doc_id: r.text for r in decontaminate.remove_test_text(docs, items).collect()}
+    assert cleaned == {1: f"{LINES[3]} {LINES[4]}", 2: rows[1][1]}
+    assert decontaminate.find_test_text(docs, items, "found").where("size(found.spans) > 0").isEmpty()
+
+
 def test_items_are_searched_in_blocks(spark, docs, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 20)
     items = spark.createDataFrame([(1, ITEM), (2, LINES[0]), (3, LINES[1])], "item_id long, text string")

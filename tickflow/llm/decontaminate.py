@@ -7,6 +7,7 @@ there; from that follow the spans to remove and the items they come from.
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import lru_cache
 from itertools import repeat
 
@@ -21,6 +22,8 @@ from tickflow.llm.words import LETTERS_AND_DIGITS as words_of
 #: Words of test items in one automaton; more items are searched block after block.
 BLOCK_WORDS = 100_000
 WINDOW = 10
+#: Share of an item's words that make a passage a copy of it, however short the matching runs are.
+COVERED = 0.8
 
 _SPAN = "struct<first: int, end: int, at: int, to: int>"
 FOUND = f"struct<words: long, spans: array<{_SPAN}>, items: array<string>>"
@@ -127,11 +130,65 @@ class ItemAutomaton:
         return spans, items - {None}
 
 
+class ItemCoverage:
+    """Finds passages that hold a set share of an item's words, in runs of three or more.
+
+    Items of fewer than ``window`` words are left out: they match as a whole only.
+    """
+
+    def __init__(self, items: tuple[tuple[str | None, str | None], ...], window: int, share: float):
+        self.share = share
+        self.names, self.sizes = [], []
+        self.runs: dict[tuple, list[tuple[int, int]]] = {}
+        for name, text in items:
+            words = words_of(text and text.encode())
+            if len(words) >= window:
+                for at, run in enumerate(zip(words, words[1:], words[2:])):
+                    self.runs.setdefault(run, []).append((len(self.sizes), at))
+                self.names.append(name)
+                self.sizes.append(len(words))
+
+    def matches(self, words: list[bytes]) -> tuple[list[list[int]], set[str]]:
+        """Spans ``[first, end)`` of such passages, which may overlap, and their items."""
+        hits: dict[int, list[tuple[int, int]]] = {}
+        for i, run in enumerate(zip(words, words[1:], words[2:])):
+            for item, at in self.runs.get(run, ()):
+                hits.setdefault(item, []).append((i, at))
+        spans, items = [], set()
+        for item, places in hits.items():
+            least = self.share * self.sizes[item]
+            if 3 * len(places) < least:
+                continue
+            held, left = Counter(), 0
+            for i, at in places:
+                held.update(range(at, at + 3))
+                while True:
+                    first, start = places[left]
+                    lost = sum(held[k] == 1 for k in range(start, start + 3))
+                    # Drop what lies too far back for a copy, and what the copy doesn't need.
+                    if i + 3 - first <= self.sizes[item] / self.share and len(held) - lost < least:
+                        break
+                    for k in range(start, start + 3):
+                        held[k] -= 1
+                        if not held[k]:
+                            del held[k]
+                    left += 1
+                if len(held) >= least:
+                    spans.append([first, i + 3])
+                    items.add(self.names[item])
+        return spans, items - {None}
+
+
 @lru_cache(maxsize=1)
 def _automaton(items: tuple, window: int) -> ItemAutomaton:
     return ItemAutomaton(items, window)
 
 
+@lru_cache(maxsize=1)
+def _coverage(items: tuple, window: int, share: float) -> ItemCoverage:
+    return ItemCoverage(items, window, share)
+
+
 def _merged(spans: list[list[int]]) -> list[list[int]]:
     out: list[list[int]] = []
     for first, end in sorted(spans):
@@ -142,12 +199,15 @@ def _merged(spans: list[list[int]]) -> list[list[int]]:
     return out
 
 
-def _find(text: pa.Array, before: pa.Array, items: tuple, window: int) -> pa.Array:
+def _find(text: pa.Array, before: pa.Array, items: tuple, window: int, share: float | None) -> pa.Array:
     automaton = _automaton(items, window)
     out = []
     for data, old in zip(utf8(text), before.to_pylist()):
         words = words_of(data)
         spans, names = automaton.matches(words)
+        if share:
+            more, others = _coverage(items, window, share).matches(words)
+            spans, names = _merged(spans + more), names | others
         if old:
             spans = _merged(spans + [[s["first"], s["end"]] for s in old["spans"]])
             names |= set(old["items"])
@@ -159,18 +219,19 @@ def _find(text: pa.Array, before: pa.Array, items: tuple, window: int) -> pa.Arr
     return pa.array(out, _ARROW)
 
 
-def _finder(items: tuple, window: int):
+def _finder(items: tuple, window: int, share: float | None):
     def find(text: pa.Array, before: pa.Array) -> pa.Array:
-        return _find(text, before, items, window)
+        return _find(text, before, items, window, share)
 
     return F.arrow_udf(find, FOUND)
 
 
-def find_test_text(docs: DataFrame, items: DataFrame, column: str, window: int = WINDOW) -> DataFrame:
+def find_test_text(docs: DataFrame, items: DataFrame, column: str, window: int = WINDOW, share: float | None = None) -> DataFrame:
     """Add ``column``: what each text has in common with the test ``items`` (``item_id``, ``text``).
 
     A match is a run of words of which every ``window`` successive ones occur
-    in an item, or a whole item that has fewer words.  The column gives the
+    in an item, or a whole item that has fewer words.  With a ``share``, so is a
+    passage that holds this share of an item's words in shorter runs.  The column gives the
     number of ``words`` of the text, the matched ``spans`` (words ``first`` to
     before ``end``, characters ``at`` to before ``to``) and the sorted ids of the
     matched ``items``.  Null and empty texts and items have no words.  Items
@@ -184,16 +245,18 @@ def find_test_text(docs: DataFrame, items: DataFrame, column: str, window: int =
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         block = tuple(sorted(((r.item_id, r.text) for r in block), key=repr))
-        docs = docs.withColumn(column, _finder(block, window)("text", before))
+        docs = docs.withColumn(column, _finder(block, window, share)("text", before))
         before = F.col(column)
         if k + 1 < blocks:
             docs = stored(docs, "test-matches")
     return docs
 
 
-def remove_test_text(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_test_text(docs: DataFrame, items: DataFrame, window: int = WINDOW, share: float = COVERED) -> DataFrame:
     """Cut matched test passages out of the texts; all rows and columns stay.
 
+    Besides runs of ``window`` words, passages go that hold a ``share`` of an item's words.
+
     What is left on both sides of a cut is joined by a space.  Texts without a
     match, null ones included, stay as they are.
     """
@@ -205,7 +268,7 @@ def remove_test_text(docs: DataFrame, items: DataFrame, window: int = WINDOW) ->
     ends = F.concat(F.transform(spans, lambda s: s["at"]), F.array(F.length("text")))
     left = F.zip_with(starts, ends, lambda a, b: F.trim(F.substring(F.col("text"), a + 1, b - a)))
     cleaned = F.when(F.size(spans) > 0, F.array_join(F.filter(left, lambda x: x != ""), " ")).otherwise(F.col("text"))
-    return find_test_text(docs, items, found, window).withColumn("text", cleaned).select(*[f"`{c}`" for c in docs.columns])
+    return find_test_text(docs, items, found, window, share).withColumn("text", cleaned).select(*[f"`{c}`" for c in docs.columns])
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
