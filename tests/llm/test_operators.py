@@ -139,6 +139,15 @@ def test_licenses(spark):
         [("MIT", 2, 4)], [("LicenseRef-All-Rights-Reserved", 1, 1)], [], []]
 
 
+def test_licenses_within_other_text():
+    known = licenses.Templates(licenses.license_templates(), licenses.SIMILARITY)
+    apart = licenses.license_templates()[0][1].replace("\n", "\n\n")
+    scan = lambda text: [(m["license"], m["first_line"], m["last_line"]) for m in known.scan(text.encode())]
+    assert scan("\n\n".join([*LINES, apart, *LINES])) == [("MIT", 24, 28)]
+    assert scan(f"{LINES[0]}\nCopyright (c) 2020 Acme Inc. All rights reserved. {LINES[1]}") == [("LicenseRef-All-Rights-Reserved", 1, 1)]
+    assert scan(f"{apart}\n{LINES[0]}\n{apart}") == [("MIT", 0, 4), ("MIT", 6, 10)]
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("a.net", "/en/", "allow"), ("b.com", "", "block"), ("b.com", "", "allow")]
     urls = {

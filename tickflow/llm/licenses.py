@@ -1,8 +1,8 @@
 """Licence texts in documents, found by the word pairs they share with templates.
 
 A passage and a template are compared by the Dice coefficient of their sets of
-successive word pairs.  It can only reach a limit if the two sets are of similar size,
-which rules out most templates before anything is compared.
+successive word pairs.  Passages may begin and end at any word.  A text that has too few of
+a template's pairs can't hold a similar passage, which rules out most templates at once.
 """
 
 from __future__ import annotations
@@ -41,49 +41,65 @@ class Templates:
 
     def __init__(self, templates: tuple[tuple[str, str], ...], similarity: float):
         self.names = [name for name, _ in templates]
-        pairs = [_pairs(LETTERS_AND_DIGITS(text.encode())) for _, text in templates]
-        self.sizes = [len(p) for p in pairs]
+        self.pairs = [_pairs(LETTERS_AND_DIGITS(text.encode())) for _, text in templates]
         self.similarity = similarity
-        ratio = similarity / (2 - similarity)
-        self.fitting = {
-            n: fits for n in range(1, int(max(self.sizes, default=0) / ratio) + 2)
-            if (fits := frozenset(k for k, size in enumerate(self.sizes) if size and ratio <= n / size <= 1 / ratio))
-        }
         self.having: dict[tuple, list[int]] = {}
-        for k, own in enumerate(pairs):
+        for k, own in enumerate(self.pairs):
             for pair in own:
                 self.having.setdefault(pair, []).append(k)
-
-    def best(self, words: list[bytes]) -> tuple[float, str] | None:
-        """The most similar template of a passage, if it is similar enough."""
-        pairs = _pairs(words) if words else ()
-        if not (fits := self.fitting.get(len(pairs))):
-            return None
-        shared = Counter(k for pair in pairs if pair in self.having for k in self.having[pair] if k in fits)
-        scores = [(2 * n / (len(pairs) + self.sizes[k]), self.names[k]) for k, n in shared.items()]
-        found = max(scores, default=(0.0, ""), key=lambda s: (s[0], s[1]))
-        return found if found[0] >= self.similarity else None
+        self.single = any(len(pair) == 1 for pair in self.having)
+
+    def passages(self, pairs: list[tuple], k: int) -> list[tuple[float, float, int, int]]:
+        """Passages similar to a template: by how much, the similarity, the first pair and the one after the last.
+
+        A passage of n pairs is similar if twice the shared pairs less ``similarity * n`` reaches
+        ``similarity`` times the template's pairs.  So a shared pair gains, any
+        other costs, and the runs with the highest totals are the passages.
+        """
+        own, cost, out, at = self.pairs[k], self.similarity, [], 0
+        least = cost * len(own) - 1e-9
+        while at < len(pairs):
+            total, best, first, end, seen = 0.0, 0.0, at, at, set()
+            for i in range(at, len(pairs)):
+                if pairs[i] not in own:
+                    total -= cost
+                elif pairs[i] not in seen:
+                    seen.add(pairs[i])
+                    total += 2 - cost
+                if total > best:
+                    best, end = total, i + 1
+                if best >= least and total <= best - least:
+                    break
+                if total <= 0:
+                    total, best, first, seen = 0.0, 0.0, i + 1, set()
+            if best < least:
+                break
+            found = set(pairs[first:end])
+            shared, both = len(found & own), len(found) + len(own)
+            out.append((2 * shared - cost * both, 2 * shared / both, first, end))
+            at = end
+        return out
 
     def scan(self, text: bytes | None) -> list[dict]:
-        """Similar passages: lines, blocks between empty lines, and the whole text; the widest at each place."""
-        lines = [LETTERS_AND_DIGITS(line) for line in (text or b"").split(b"\n")]
-        passages = {(i, i) for i, words in enumerate(lines) if words}
-        start = 0
-        for i in range(len(lines) + 1):
-            if i == len(lines) or not lines[i]:
-                if i > start:
-                    passages.add((start, i - 1))
-                start = i + 1
-        passages.add((0, len(lines) - 1))
-        out, covered = [], set()
-        for a, b in sorted(passages, key=lambda p: (p[0] - p[1], p[0])):
-            if a in covered:
-                continue
-            words = lines[a] if a == b else [w for line in lines[a : b + 1] for w in line]
-            if found := self.best(words):
-                out.append({"license": found[1], "similarity": found[0], "first_line": a, "last_line": b})
-                covered.update(range(a, b + 1))
-        return sorted(out, key=lambda m: m["first_line"])
+        """Similar passages that don't overlap, wherever they begin and end; where they would, the clearest one counts."""
+        words = LETTERS_AND_DIGITS(text)
+        found = []
+        for pairs in [list(zip(words, words[1:]))] + [[(w,) for w in words]] * self.single:
+            shared = Counter(k for pair in self.having.keys() & set(pairs) for k in self.having[pair])
+            for k, n in shared.items():
+                # A passage has at least the pairs that it shares.
+                if 2 * n >= self.similarity * (n + len(self.pairs[k])) - 1e-9:
+                    width = len(pairs[0])
+                    found += [(gain, self.names[k], s, a, b - 1 + width) for gain, s, a, b in self.passages(pairs, k)]
+        if not found:
+            return []
+        lines = [i for i, line in enumerate(text.split(b"\n")) for _ in LETTERS_AND_DIGITS(line)]
+        out, taken = [], bytearray(len(words))
+        for _, name, similarity, a, b in sorted(found, reverse=True):
+            if not any(taken[a:b]):
+                taken[a:b] = b"\1" * (b - a)
+                out.append((a, {"license": name, "similarity": similarity, "first_line": lines[a], "last_line": lines[b - 1]}))
+        return [match for _, match in sorted(out, key=lambda m: m[0])]
 
 
 @lru_cache(maxsize=1)
