@@ -148,6 +148,15 @@ def test_licenses_within_other_text():
     assert scan(f"{apart}\n{LINES[0]}\n{apart}") == [("MIT", 0, 4), ("MIT", 6, 10)]
 
 
+def test_each_license_has_its_own_name():
+    templates = licenses.license_templates()
+    known = licenses.Templates(templates, licenses.SIMILARITY)
+    for name, text in templates:
+        found = known.scan(f"{LINES[0]}\n\n{text}\n\n{LINES[1]}".encode())
+        assert [m["license"] for m in found] == [name], text[:80]
+    assert {"BSD-3-Clause", "GPL-2.0", "LGPL-2.1", "AGPL-3.0", "MPL-2.0", "CC0-1.0"} <= {name for name, _ in templates}
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("a.net", "/en/", "allow"), ("b.com", "", "block"), ("b.com", "", "allow")]
     urls = {
