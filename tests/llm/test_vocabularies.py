@@ -74,11 +74,11 @@ def test_shared_ends():
 def test_alignment_equals_a_full_search(texts, library):
     other = Tokenizer.from_str(alignment.byte_tokenizer())
     other.encode_special_tokens = True
-    tokens = alignment.aligned(alignment.byte_tokenizer(), pieces.piece_model(), "text")
-    for r in texts.select("text", tokens.alias("tokens")).collect():
-        n_a, n_b, groups, links = expected_alignment(r.text, other, library)
-        assert (r.tokens.n_a, r.tokens.n_b, r.tokens.groups) == (n_a, n_b, groups)
-        assert [tuple(x) for x in r.tokens.links] == links
+    rows = {r.doc_id: r.text for r in texts.collect()}
+    found = alignment.align(texts, alignment.byte_tokenizer(), pieces.piece_model()).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        assert (r.n_a, r.n_b, r.groups, [tuple(x) for x in r.links]) == expected_alignment(rows[r.doc_id], other, library)
 
 
 def test_whole_queries(texts, library, tmp_path):

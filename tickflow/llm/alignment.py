@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import accumulate
 from pathlib import Path
@@ -20,14 +20,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tickflow.llm.pieces import SPACE, Known, PieceTokenizer, piece_model
-from tickflow.llm.tables import stored, table
+from tickflow.llm.pieces import SPACE, packed, piece_model
+from tickflow.llm.tables import slices, stored, table
 
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 
-_ALIGNED = "struct<n_a: long, n_b: long, groups: string, links: array<struct<a: int, b: int>>>"
+#: A worker remembers so many chunks of text, those that it meets first, up to a length in characters.
+REMEMBERED = 300_000
+LONGEST = 64
 
 #: Text up to a space or line end that neither tokenizer's tokens reach across.
 _CHUNKS = re.compile(r"[ \n]*[^ \n]+(?:(?<=\s)[ \n]+[^ \n]*)*|[ \n]+")
@@ -60,34 +63,48 @@ class Aligner:
     """Aligns a byte-level tokenizer (a) with a SentencePiece model (b)."""
 
     def __init__(self, definition: str, model: bytes):
-        self.a, self.b = Tokenizer.from_str(definition), PieceTokenizer(model)
+        self.a, self.b = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
         self.a.encode_special_tokens = True
-        if self.b.words(f"x\nx{SPACE}x") != ["x", "\n", "x", f"{SPACE}x"]:
-            raise ValueError("the model has pieces that reach across white space")
-        self.known = Known(self.align, longest=64)
-
-    def align(self, chunk: str) -> tuple[int, int, str, bytes] | None:
-        """Numbers of tokens, the groups as text, and the linked ids of a chunk; None if a tokenizer changes it."""
-        tokens = self.a.encode(chunk, add_special_tokens=False)
-        pieces = [i for word in self.b.words(chunk.replace(" ", SPACE)) for i in self.b.word_ids(word)]
         # Byte-level tokens are written with one character for each byte.
-        ends_a = list(accumulate(map(len, tokens.tokens)))
-        ends_b = list(accumulate(len(self.b.surfaces[i]) for i in pieces))
-        if not ends_a[-1] == ends_b[-1] == len(chunk.encode()):
-            return None
-        groups, links, i, j = [], [], 0, 0
-        for last_a, last_b in shared_ends(ends_a, ends_b):
-            covered = tokens.ids[i : last_a + 1], pieces[j : last_b + 1]
-            groups.append("|".join(",".join(map(str, ids)) for ids in covered))
-            links += [tokens.ids[last_a], pieces[last_b]]
-            i, j = last_a + 1, last_b + 1
-        return i, j, ";".join(groups), np.array(links, np.int32).tobytes()
+        names = {i: name for name, i in self.a.get_vocab().items()}
+        self.length_a = [len(names.get(i, "")) for i in range(max(names) + 1)]
+        self.length_b = [1 if self.b.is_byte(i) else len(self.b.id_to_piece(i).replace(SPACE, " ").encode()) for i in range(len(self.b))]
+        self.digits = list(map(str, range(max(len(self.length_a), len(self.length_b)))))
+        # Chunks are encoded after a line end, which must leave the pieces behind it as they are.
+        self.lead = self.b.encode("\n")
+        if any("\n" in p or SPACE in p.lstrip(SPACE) for p in map(self.b.id_to_piece, range(len(self.b)))):
+            raise ValueError("the model has pieces that reach across white space")
+        self.known: dict[str, tuple[int, int, str, bytes] | None] = {}
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Numbers of tokens, the groups as text, and the linked ids of each chunk; None if a tokenizer changes it."""
+        encoded = self.a.encode_batch_fast(chunks, add_special_tokens=False), self.b.encode(["\n" + c for c in chunks], num_threads=1)
+        digits, lead = self.digits, len(self.lead)
+        for chunk, left, right in zip(chunks, *encoded):
+            left, right = left.ids, right[lead:]
+            ends_a = list(accumulate(map(self.length_a.__getitem__, left)))
+            ends_b = list(accumulate(map(self.length_b.__getitem__, right)))
+            if not ends_a[-1] == ends_b[-1] == len(chunk.encode()):
+                self.known[chunk] = None
+                continue
+            groups, links, i, j = [], [], 0, 0
+            for last_a, last_b in shared_ends(ends_a, ends_b):
+                covered = left[i : last_a + 1], right[j : last_b + 1]
+                groups.append("|".join([",".join([digits[i] for i in ids]) for ids in covered]))
+                links += left[last_a], right[last_b]
+                i, j = last_a + 1, last_b + 1
+            self.known[chunk] = len(left), len(right), ";".join(groups), packed(links)
 
     def __call__(self, text: str | None) -> tuple[int, int, str, bytes]:
-        """The same for a whole text with a space before it; empty if it has no common bytes."""
+        """The same for a whole text with a space before it; empty if a tokenizer changes it."""
         if not text or self.b.normalize(text).replace(SPACE, " ") != " " + text:
             return 0, 0, "", b""
-        found = list(map(self.known.__getitem__, _CHUNKS.findall(" " + text)))
+        chunks = _CHUNKS.findall(" " + text)
+        new = list(set(chunks).difference(self.known))
+        self._learn(new)
+        found = [self.known[c] for c in chunks]
+        for chunk in new if len(self.known) > REMEMBERED else [c for c in new if len(c) > LONGEST]:
+            del self.known[chunk]
         if None in found:
             return 0, 0, "", b""
         a, b, groups, links = zip(*found)
@@ -99,28 +116,30 @@ def _aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-def aligned(definition: str, model: bytes, text):
-    """Column with both tokenizers' tokens of a text, a space put before it, in groups that cover the same bytes.
+def align(docs: DataFrame, definition: str, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Both tokenizers' tokens of each text, a space put before it, in groups that cover the same bytes.
 
-    ``n_a`` and ``n_b`` are the numbers of tokens.  ``groups`` lists the ids of each
-    group, as in ``a1,a2|b1;a3|b2,b3``.  ``links`` holds a pair of ids for each group:
-    the two tokens that end together there.  Null and empty texts, and texts that a
-    tokenizer would change, such as those with the sign that the model uses for a
-    space, have no tokens.
+    Returns ``key``, the numbers of tokens ``n_a`` and ``n_b``, ``groups`` and
+    ``links``.  ``groups`` lists the ids of each group, as in ``a1,a2|b1;a3|b2,b3``.
+    ``links`` holds a pair of ids for each group: the two tokens that end together
+    there.  Null and empty texts, and texts that a tokenizer would change, such as
+    those with the sign that the model uses for a space, have no tokens.  Repeated
+    rows and keys stay as they are; other columns play no part.
     """
 
-    def align(texts: pa.Array) -> pa.Array:
-        found = [_aligner(definition, model)(t) for t in texts.to_pylist()]
-        a, b, groups, links = zip(*found) if found else ([], [], [], [])
-        ends = np.cumsum([0, *(len(x) // 8 for x in links)]).astype(np.int32)
-        ids = np.frombuffer(b"".join(links), np.int32).reshape(-1, 2)
-        pairs = pa.StructArray.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1])], ["a", "b"])
-        return pa.StructArray.from_arrays(
-            [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(ends), pairs)],
-            ["n_a", "n_b", "groups", "links"],
-        )
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [_aligner(definition, model)(t) for t in batch.column("text").to_pylist()]
+            a, b, groups, links = zip(*found)
+            ends = np.cumsum([0, *(len(x) // 8 for x in links)]).astype(np.int32)
+            ids = np.frombuffer(b"".join(links), np.int32).reshape(-1, 2)
+            pairs = pa.StructArray.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1])], ["a", "b"])
+            columns = [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(ends), pairs)]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), *columns], names=[key, "n_a", "n_b", "groups", "links"])
 
-    return F.arrow_udf(align, _ALIGNED)(text)
+    kind = docs.schema[key].dataType.simpleString()
+    picked = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    return picked.mapInArrow(run, f"`{key}` {kind}, n_a long, n_b long, groups string, links array<struct<a: int, b: int>>")
 
 
 def link_counts(links: DataFrame) -> DataFrame:
@@ -159,9 +178,9 @@ def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``n_best``,
     ``count_sum`` and ``groups_sha256``, empty for documents without tokens.
     """
-    docs = table(spark, folder, "documents").select("doc_id", aligned(byte_tokenizer(), piece_model(), "text").alias("tokens"))
-    digest = F.when(F.col("tokens.groups") == "", "").otherwise(F.sha2(F.col("tokens.groups").cast("binary"), 256))
-    docs = stored(docs.select("doc_id", "tokens.n_a", "tokens.n_b", "tokens.links", digest.alias("groups_sha256")), "token-links", "zstd")
+    docs = align(table(spark, folder, "documents"), byte_tokenizer(), piece_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    docs = stored(docs.select("doc_id", "n_a", "n_b", "links", digest.alias("groups_sha256")), "token-links", "zstd")
     n_links = F.size("links").cast("long")
     support = link_support(stored(link_counts(docs), "link-counts"), "links")
     return docs.select(
