@@ -78,7 +78,7 @@ def test_alignment_equals_a_full_search(texts, library):
     found = alignment.align(texts, alignment.byte_tokenizer(), pieces.piece_model()).collect()
     assert len(found) == len(rows)
     for r in found:
-        assert (r.n_a, r.n_b, r.groups, [tuple(x) for x in r.links]) == expected_alignment(rows[r.doc_id], other, library)
+        assert (r.n_a, r.n_b, r.groups, list(zip(r.last_a, r.last_b))) == expected_alignment(rows[r.doc_id], other, library)
 
 
 def test_whole_queries(texts, library, tmp_path):

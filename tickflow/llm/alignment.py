@@ -29,7 +29,7 @@ from tickflow.llm.tables import slices, stored, table
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: A worker remembers so many chunks of text, those that it meets first, up to a length in characters.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 LONGEST = 64
 
 #: Text up to a space or line end that neither tokenizer's tokens reach across.
@@ -119,10 +119,10 @@ def _aligner(definition: str, model: bytes) -> Aligner:
 def align(docs: DataFrame, definition: str, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Both tokenizers' tokens of each text, a space put before it, in groups that cover the same bytes.
 
-    Returns ``key``, the numbers of tokens ``n_a`` and ``n_b``, ``groups`` and
-    ``links``.  ``groups`` lists the ids of each group, as in ``a1,a2|b1;a3|b2,b3``.
-    ``links`` holds a pair of ids for each group: the two tokens that end together
-    there.  Null and empty texts, and texts that a tokenizer would change, such as
+    Returns ``key``, the numbers of tokens ``n_a`` and ``n_b``, ``groups``, and
+    ``last_a`` and ``last_b``.  ``groups`` lists the ids of each group, as in
+    ``a1,a2|b1;a3|b2,b3``.  The other two hold each group's last ids: the two tokens
+    that end together there and so are linked.  Null and empty texts, and texts that a tokenizer would change, such as
     those with the sign that the model uses for a space, have no tokens.  Repeated
     rows and keys stay as they are; other columns play no part.
     """
@@ -133,27 +133,28 @@ def align(docs: DataFrame, definition: str, model: bytes, key: str = "doc_id", t
             a, b, groups, links = zip(*found)
             ends = np.cumsum([0, *(len(x) // 8 for x in links)]).astype(np.int32)
             ids = np.frombuffer(b"".join(links), np.int32).reshape(-1, 2)
-            pairs = pa.StructArray.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1])], ["a", "b"])
-            columns = [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(ends), pairs)]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), *columns], names=[key, "n_a", "n_b", "groups", "links"])
+            last = [pa.ListArray.from_arrays(pa.array(ends), pa.array(side)) for side in ids.T]
+            columns = [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(groups, pa.string()), *last]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), *columns], names=[key, "n_a", "n_b", "groups", "last_a", "last_b"])
 
     kind = docs.schema[key].dataType.simpleString()
     picked = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    return picked.mapInArrow(run, f"`{key}` {kind}, n_a long, n_b long, groups string, links array<struct<a: int, b: int>>")
+    return picked.mapInArrow(run, f"`{key}` {kind}, n_a long, n_b long, groups string, last_a array<int>, last_b array<int>")
 
 
-def link_counts(links: DataFrame) -> DataFrame:
-    """How often each pair ``a``, ``b`` occurs in the arrays ``links``, and whether that is the most for its ``b``.
+def link_counts(groups: DataFrame) -> DataFrame:
+    """How often ids ``a`` and ``b`` are linked in ``last_a`` and ``last_b``, and whether that is the most for its ``b``.
 
     Of two tokens that end together one ends with the other, so the vocabularies bound
     the number of pairs, whatever the number of texts.
     """
-    counts = links.select(F.explode("links").alias("link")).groupBy("link.a", "link.b").count()
+    links = groups.select(F.explode(F.arrays_zip("last_a", "last_b")).alias("link"))
+    counts = links.groupBy(F.col("link.last_a").alias("a"), F.col("link.last_b").alias("b")).count()
     most = counts.groupBy("b").agg(F.max("count").alias("most"))
     return counts.join(most, "b").select("a", "b", "count", (F.col("count") == F.col("most")).alias("best"))
 
 
-def link_support(counts: DataFrame, links):
+def link_support(counts: DataFrame, last_a, last_b):
     """Column with ``n_best``, how many links are their ``b``'s most frequent, and ``count_sum``, the sum of the counts."""
     found = counts.toArrow()
     keys = found["a"].to_numpy().astype(np.int64) << 32 | found["b"].to_numpy()
@@ -162,14 +163,14 @@ def link_support(counts: DataFrame, links):
         (keys[order], found["count"].to_numpy()[order], found["best"].to_numpy(zero_copy_only=False)[order].astype(np.int64))
     )
 
-    def support(links: pa.Array) -> pa.Array:
+    def support(last_a: pa.Array, last_b: pa.Array) -> pa.Array:
         keys, counts, best = known.value
-        pairs, ends = links.flatten(), np.cumsum([0, *links.value_lengths().fill_null(0).to_pylist()])
-        at = np.searchsorted(keys, pairs.field("a").to_numpy().astype(np.int64) << 32 | pairs.field("b").to_numpy())
+        ends = np.cumsum([0, *last_a.value_lengths().fill_null(0).to_pylist()])
+        at = np.searchsorted(keys, last_a.flatten().to_numpy().astype(np.int64) << 32 | last_b.flatten().to_numpy())
         sums = [np.diff(np.r_[0, np.cumsum(x[at])][ends]) for x in (best, counts)]
         return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in sums], ["n_best", "count_sum"])
 
-    return F.arrow_udf(support, "struct<n_best: long, count_sum: long>")(links)
+    return F.arrow_udf(support, "struct<n_best: long, count_sum: long>")(last_a, last_b)
 
 
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,9 +181,9 @@ def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = align(table(spark, folder, "documents"), byte_tokenizer(), piece_model())
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
-    docs = stored(docs.select("doc_id", "n_a", "n_b", "links", digest.alias("groups_sha256")), "token-links", "zstd")
-    n_links = F.size("links").cast("long")
-    support = link_support(stored(link_counts(docs), "link-counts"), "links")
+    docs = stored(docs.select("doc_id", "n_a", "n_b", "last_a", "last_b", digest.alias("groups_sha256")), "token-links", "zstd")
+    n_links = F.size("last_a").cast("long")
+    support = link_support(stored(link_counts(docs), "link-counts"), "last_a", "last_b")
     return docs.select(
         "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), support.alias("support"), "groups_sha256"
     ).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "support.n_best", "support.count_sum", "groups_sha256")
