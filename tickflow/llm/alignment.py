@@ -29,27 +29,33 @@ from tickflow.llm.tables import slices, stored, table
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: A worker remembers so many chunks of text, those that it meets first, up to a length in characters.
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 LONGEST = 64
 
+#: Groups take several times the room of their text, so texts are aligned in small lots.
+SLICE_BYTES = 1 << 20
+
 #: Text up to a space or line end that neither tokenizer's tokens reach across.
 _CHUNKS = re.compile(r"[ \n]*[^ \n]+(?:(?<=\s)[ \n]+[^ \n]*)*|[ \n]+")
 
 
 def shared_ends(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     """The places in two rising lists at which they hold the same number."""
-    if len(a) > len(b):
-        return [(i, j) for j, i in shared_ends(b, a)]
-    found, low = [], 0
-    for i, end in enumerate(a):
-        step = 1
-        while low + step < len(b) and b[low + step] < end:
-            low += step
-            step *= 2
-        low = bisect_left(b, end, low, min(low + step + 1, len(b)))
-        if low == len(b):
+    return _gallop(a, b) if len(a) <= len(b) else [(i, j) for j, i in _gallop(b, a)]
+
+
+def _gallop(short: Sequence[int], long: Sequence[int]) -> list[tuple[int, int]]:
+    found, low, size = [], 0, len(long)
+    for i, end in enumerate(short):
+        if low < size and long[low] < end:
+            step, high = 1, low + 1
+            while high < size and long[high] < end:
+                step *= 2
+                low, high = high, high + step
+            low = bisect_left(long, end, low + 1, min(high, size))
+        if low == size:
             break
-        if b[low] == end:
+        if long[low] == end:
             found.append((i, low))
     return found
 
@@ -87,12 +93,13 @@ class Aligner:
             if not ends_a[-1] == ends_b[-1] == len(chunk.encode()):
                 self.known[chunk] = None
                 continue
+            names_a, names_b = [digits[i] for i in left], [digits[i] for i in right]
             groups, links, i, j = [], [], 0, 0
             for last_a, last_b in shared_ends(ends_a, ends_b):
-                covered = left[i : last_a + 1], right[j : last_b + 1]
-                groups.append("|".join([",".join([digits[i] for i in ids]) for ids in covered]))
                 links += left[last_a], right[last_b]
-                i, j = last_a + 1, last_b + 1
+                last_a, last_b = last_a + 1, last_b + 1
+                groups.append(",".join(names_a[i:last_a]) + "|" + ",".join(names_b[j:last_b]))
+                i, j = last_a, last_b
             self.known[chunk] = len(left), len(right), ";".join(groups), packed(links)
 
     def __call__(self, text: str | None) -> tuple[int, int, str, bytes]:
@@ -128,7 +135,7 @@ def align(docs: DataFrame, definition: str, model: bytes, key: str = "doc_id", t
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             found = [_aligner(definition, model)(t) for t in batch.column("text").to_pylist()]
             a, b, groups, links = zip(*found)
             ends = np.cumsum([0, *(len(x) // 8 for x in links)]).astype(np.int32)

@@ -42,16 +42,16 @@ def label_fold(doc_id, folds: int):
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that the texts of each hold about BATCH_BYTES; a longer text stands alone."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that the texts of each hold about ``size`` bytes; a longer text stands alone."""
     for batch in batches:
-        at, size = 0, 0
+        at, held = 0, 0
         lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         for i, length in enumerate(lengths):
-            if size and size + length > BATCH_BYTES:
+            if held and held + length > size:
                 yield batch.slice(at, i - at)
-                at, size = i, 0
-            size += int(length)
+                at, held = i, 0
+            held += int(length)
         if at < batch.num_rows:
             yield batch.slice(at)
 
