@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime
+import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.fixtures import TINY_TRADES, tiny_lines, ts
@@ -184,3 +186,76 @@ def test_failed_reload_keeps_the_old_table(spark, scratch):
     store.replace_table(spark.range(5).toDF("y"), "kept_table")
     assert spark.table("kept_table").columns == ["y"] and spark.table("kept_table").count() == 5
     spark.sql("DROP TABLE kept_table")
+
+
+def _stopped_after(monkeypatch, writes):
+    """Let so many writes succeed and fail the next one, as if the job was stopped there."""
+    left = [writes]
+
+    def counted(write):
+        def run(*args, **kwargs):
+            if left[0] == 0:
+                raise KeyboardInterrupt
+            left[0] -= 1
+            return write(*args, **kwargs)
+        return run
+
+    for name in ("parquet", "json"):
+        monkeypatch.setattr(DataFrameWriter, name, counted(getattr(DataFrameWriter, name)))
+
+
+def test_a_stopped_merge_is_whole_after_a_rerun(spark, scratch, monkeypatch):
+    day = 86_400_000
+    # Trade 1 was filed a day late; the batch moves it, which leaves its old partition empty.
+    late = _trade(1, 1_714_000_000_000)[:-2] + (25, "AAA-BBB")
+    assert LAKE_STORED.fieldNames()[-2:] == ["day", "symbol"]
+    old = spark.createDataFrame([late, _trade(2, 1_714_000_000_000), _trade(3, 1_714_000_000_000 + 2 * day)], LAKE_STORED)
+    new = spark.createDataFrame([_trade(1, 1_714_000_000_000, 5.0, 2), _trade(4, 1_714_000_000_000, 5.0, 2)], LAKE_STORED)
+    TradeLake(spark, f"{scratch}/start").write_all(old)
+    stops, stopped = 0, True
+    while stopped:
+        lake = TradeLake(spark, f"{scratch}/lake-{stops}")
+        shutil.copytree(f"{scratch}/start", lake.path)
+        with monkeypatch.context() as patch:
+            _stopped_after(patch, stops)
+            try:
+                lake.merge(new)
+                stopped = False
+            except KeyboardInterrupt:
+                stops += 1
+        lake = TradeLake(spark, lake.path)
+        lake.merge(new)
+        assert sorted((r.id, r.day, r.price) for r in lake.read().collect()) == [(1, 24, 5.0), (2, 24, 1.0), (3, 26, 1.0), (4, 24, 5.0)]
+        assert not lake.recover()
+    assert stops > 8
+
+
+def test_a_half_done_swap_is_finished(spark, scratch, monkeypatch):
+    lake = TradeLake(spark, f"{scratch}/lake")
+    lake.write_all(spark.createDataFrame([_trade(1, 1_714_000_000_000), _trade(2, 1_714_000_000_000)], LAKE_STORED))
+    with monkeypatch.context() as patch:
+        patch.setattr(lake, "_apply", lambda base: 1 // 0)
+        with pytest.raises(ZeroDivisionError):
+            lake.merge(spark.createDataFrame([_trade(3, 1_714_000_000_000, batch=2)], LAKE_STORED))
+    # A stop inside the overwrite can leave a partition without its files.
+    for file in _files(f"{scratch}/lake"):
+        Path(file).unlink()
+    assert TradeLake(spark, lake.path).recover()
+    assert sorted(r.id for r in lake.read().collect()) == [1, 2, 3]
+
+
+def test_merge_opens_only_partitions_that_may_hold_its_keys(spark, scratch):
+    day = 86_400_000
+    lake = TradeLake(spark, f"{scratch}/lake")
+    lake.write_all(spark.createDataFrame(
+        [_trade(10 * d + i, 1_714_000_000_000 + d * day, symbol=s) for d in range(5) for i in range(3) for s in ("AAA-BBB", "CCC-DDD")], LAKE_STORED))
+    lake.merge(spark.createDataFrame([_trade(5, 1_714_000_000_000, batch=2)], LAKE_STORED))
+    batch = spark.createDataFrame([_trade(21, 1_714_000_000_000 + 2 * day, 5.0, 3), _trade(22, 1_714_000_000_000 + 2 * day, 5.0, 3)], LAKE_STORED)
+    assert lake.partitions_for(batch) == [(2024, 4, 26, "AAA-BBB")]
+    # Files of the other partitions cannot be read any more, so reading one would fail.
+    for file in _files(lake.path):
+        if not ("day=26" in file and "AAA-BBB" in file):
+            Path(file).write_bytes(b"no parquet")
+            Path(file).with_name(f".{Path(file).name}.crc").unlink()
+    lake.merge(batch)
+    assert sorted((r.id, r.price) for r in lake.read().where("day = 26 and symbol = 'AAA-BBB'").collect()) == [(20, 1.0), (21, 5.0), (22, 5.0)]

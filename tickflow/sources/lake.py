@@ -1,9 +1,14 @@
 """The trade lake: Parquet partitioned by year, month, day and pair.
 
-Writes go through Spark's file commit protocol.  Every rewrite is first
-staged as a complete new copy of the partitions it changes and only then
-swapped in with a dynamic partition overwrite, so a failed job never leaves
-half-written partitions and untouched partitions are never rewritten.
+Every rewrite is first staged as a complete new copy of the partitions it
+changes.  A record of the staged copy is kept with the lake while the copy is
+swapped in with a dynamic partition overwrite.  If the swap is stopped midway,
+the next write (or :meth:`TradeLake.recover`) finds the record and swaps the
+same copy in again, so a write takes effect whole or not at all.  Partitions
+that do not change are never rewritten.  A lake has one writer at a time.
+
+An index of key ranges, one row a partition, lies beside the data.  A merge
+reads only the partitions whose range may hold its keys.
 
 Two ways to apply collected batches:
 
@@ -28,6 +33,10 @@ from tickflow.functions.time import utc_date
 from tickflow.schemas import LAKE_PARTITIONS, LAKE_STORED, TRADE_COLUMNS
 from tickflow.session import run_dir
 
+#: Names inside a lake's folder that Spark does not read as data.
+SWAP_RECORD = "_swap"
+KEY_RANGES = "_ranges"
+
 STORED_COLUMNS = [f.name for f in LAKE_STORED.fields]
 KEY = ["symbol", "id"]
 
@@ -119,7 +128,12 @@ class TradeLake:
         return df.select(*self.columns).hint("rebalance", *self.partition_by)
 
     def write_all(self, rows: DataFrame) -> None:
-        """Replace the whole lake with ``rows`` (static overwrite, whatever the session default)."""
+        """Replace the whole lake with ``rows``."""
+        if self.exists():
+            self.recover()
+            partitions = self.read().select(*self.partition_by)
+            self._swap_in(rows, partitions.unionByName(rows.select(*self.partition_by)))
+            return
         self._prepare(rows).write.mode("overwrite").option("partitionOverwriteMode", "static") \
             .partitionBy(*self.partition_by).parquet(self.path)
 
@@ -162,6 +176,35 @@ class TradeLake:
             return "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
         return "/".join(f"{k}={value(row[k])}" for k in self.partition_by)
 
+    # -------------------------------------------------------- swapping partitions
+
+    def _hidden(self, name: str, schema: T.StructType | str) -> DataFrame | None:
+        """A table that lies beside the data, or None if there is none."""
+        try:
+            return self.spark.read.schema(schema).json(f"{self.path}/{name}")
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+                return None
+            raise
+
+    def _record(self, staged: str, state: str) -> None:
+        """Note a staged copy as open or done.
+
+        If this is stopped between removing the old record and writing the new one,
+        no record is left: then either nothing was swapped yet, or all of it.
+        """
+        row = self.spark.createDataFrame([(staged, state)], "staged string, state string")
+        row.coalesce(1).write.mode("overwrite").json(f"{self.path}/{SWAP_RECORD}")
+
+    def recover(self) -> bool:
+        """Finish a swap that was stopped midway; returns whether there was one."""
+        found = self._hidden(SWAP_RECORD, "staged string, state string")
+        last = found.first() if found is not None else None
+        if last is None or last.state != "open":
+            return False
+        self._apply(last.staged)
+        return True
+
     def _swap_in(self, new_content: DataFrame, touched: DataFrame) -> DataFrame:
         """Stage ``new_content`` and ``touched`` completely, then overwrite exactly the touched partitions.
 
@@ -170,6 +213,16 @@ class TradeLake:
         base = self._staging_path()
         touched = self._stage(touched.select(*self.partition_by).distinct(), f"{base}/touched", False)
         staged = self._stage(new_content, f"{base}/rows")
+        others = matching(self.key_ranges(), touched, "left_anti")
+        self._stage(others.unionByName(self._ranges_of(staged)), f"{base}/ranges", False)
+        self._record(base, "open")
+        self._apply(base)
+        return touched
+
+    def _apply(self, base: str) -> None:
+        """Bring the staged copy at ``base`` into the lake; doing so again changes nothing."""
+        touched = self.spark.read.schema(T.StructType([self.schema[k] for k in self.partition_by])).parquet(f"{base}/touched")
+        staged = self.spark.read.schema(self.schema).parquet(f"{base}/rows")
         # Partitions left with no rows would be skipped by a dynamic overwrite;
         # each is overwritten with an empty write instead.  There are at most
         # as many as partitions touched by the batches.
@@ -180,13 +233,47 @@ class TradeLake:
         for row in emptied.toLocalIterator():
             self.spark.createDataFrame([], data_schema).write.mode("overwrite") \
                 .parquet(f"{self.path}/{self._folder(row)}")
-        return touched
+        ranges = self.spark.read.schema(self._range_schema()).parquet(f"{base}/ranges")
+        ranges.coalesce(1).write.mode("overwrite").json(f"{self.path}/{KEY_RANGES}")
+        self._record(base, "done")
+
+    # -------------------------------------------------------- finding keys
+
+    def _range_schema(self) -> T.StructType:
+        last = self.schema[self.key[-1]].dataType
+        return T.StructType([*[self.schema[k] for k in self.partition_by], T.StructField("low", last),
+                             T.StructField("high", last), T.StructField("nulls", T.BooleanType())])
+
+    def _ranges_of(self, rows: DataFrame) -> DataFrame:
+        last = F.col(self.key[-1])
+        return rows.groupBy(*self.partition_by).agg(
+            F.min(last).alias("low"), F.max(last).alias("high"), F.max(last.isNull()).alias("nulls"))
+
+    def key_ranges(self) -> DataFrame:
+        """Lowest and highest value of the key's last column in each partition, and whether it has nulls.
+
+        Read from the lake's index, or from the key column itself while there is none.
+        """
+        found = self._hidden(KEY_RANGES, self._range_schema())
+        return self._ranges_of(self.read()) if found is None else found
+
+    def partitions_for(self, rows: DataFrame) -> list[tuple]:
+        """The partitions that may hold the keys of ``rows``, by the index of key ranges."""
+        held, asked = self.key_ranges().alias("h"), self._ranges_of(rows).alias("a")
+        same = [F.col(f"h.{k}").eqNullSafe(F.col(f"a.{k}")) for k in self.partition_by if k in self.key]
+        overlap = (F.col("h.low") <= F.col("a.high")) & (F.col("a.low") <= F.col("h.high"))
+        meet = F.coalesce(overlap, F.lit(False)) | (F.col("h.nulls") & F.col("a.nulls"))
+        condition = meet
+        for part in same:
+            condition = part & condition
+        return self.partition_list(held.join(asked, condition, "left_semi"))
 
     def replace(self, batch_rows: DataFrame, version: str = "batch_id") -> DataFrame:
         """Each partition touched by a batch gets exactly the rows of the highest batch touching it.
 
         Returns the touched partitions.
         """
+        self.recover()
         top = batch_rows.groupBy(*self.partition_by).agg(F.max(version).alias(version))
         winners = matching(batch_rows, top, "left_semi")
         return self._swap_in(winners.select(*self.columns), top.select(*self.partition_by))
@@ -218,18 +305,15 @@ class TradeLake:
                 self._stage(incoming.select("symbol", utc_date("time").alias("trade_date")).distinct(),
                             changed_days, False)
             return self.read().select(*self.partition_by).distinct()
+        self.recover()
         # The batch side is small next to the lake and feeds several steps, so
         # it is materialised once: incoming rows and the lake rows they match.
-        # Only the batch's pairs are searched for matches, and only the
-        # partitions that change are read again for the rewrite.
+        # Only partitions that may hold the batch's keys are searched, and only
+        # the partitions that change are read again for the rewrite.
         base = self._staging_path()
         incoming = self._stage(incoming, f"{base}/incoming", False)
         lake = self.read()
-        search = lake
-        if "symbol" in self.partition_by and "symbol" in self.key:
-            pairs = [r[0] for r in incoming.select("symbol").distinct().collect()]
-            in_pairs = F.col("symbol").isin([p for p in pairs if p is not None])
-            search = lake.where(in_pairs | F.col("symbol").isNull() if None in pairs else in_pairs)
+        search = lake.where(self.in_partitions(self.partitions_for(incoming)))
         matched = self._stage(matching(search, incoming.select(*self.key), "left_semi"), f"{base}/matched", False)
         if version:
             newest = matched.groupBy(*self.key).agg(F.max(version).alias("_stored"))
@@ -259,6 +343,7 @@ class TradeLake:
         ``groups`` holds the partition columns plus any finer grouping columns;
         stored rows of other groups in the same partitions are kept.
         """
+        self.recover()
         group_cols = groups.columns
         touched = self.partition_list(groups)
         kept = matching(self.read().where(self.in_partitions(touched)), groups.select(*group_cols), "left_anti")
@@ -270,6 +355,7 @@ class TradeLake:
         Only partitions that hold a repeated key are rewritten, and each is
         replaced only once its new files are complete.
         """
+        self.recover()
         lake = self.read()
         repeated = lake.groupBy(*self.key).count().where("count > 1").select(*self.key)
         touched = self.partition_list(matching(lake, repeated, "left_semi"))
