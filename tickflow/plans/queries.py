@@ -15,11 +15,11 @@ from tickflow.functions.paths import make_date_or_null, partition_path as path_e
 from tickflow.functions.paths import path_date_parts as parts_expr
 from tickflow.functions.time import epoch_ms_to_timestamp as to_ts
 from tickflow.functions.time import utc_date
-from tickflow.operators import annotate, candles, decode, ordering, profile, quality, settings, trades
+from tickflow.operators import annotate, candles, decode, gaps, history, ordering, profile, quality, settings, trades
 from tickflow.config import STORAGE
 from tickflow.plans import jobs, tables
 from tickflow.plans.warehouse import Warehouse
-from tickflow.schemas import TRADES_TABLE
+from tickflow.schemas import TRADE_COLUMNS, TRADES_TABLE
 from tickflow.session import checkpoint_root, run_dir
 from tickflow.sources import csv_lake, feed, quarantine
 from tickflow.sources.lake import TradeLake, batch_rows_as_lake_rows
@@ -350,9 +350,35 @@ def partition_overwrite(spark: SparkSession, root: str) -> DataFrame:
 
 def partition_merge(spark: SparkSession, root: str) -> DataFrame:
     """The lake after upserting every accepted batch (highest batch wins)."""
-    lake = _lake_from_lines(spark, root, "merge-lake")
+    return _merged_lake(spark, root, "merge-lake").read().select(*LAKE_ROW_COLUMNS)
+
+
+def _merged_lake(spark: SparkSession, root: str, name: str) -> TradeLake:
+    lake = _lake_from_lines(spark, root, name)
     lake.merge(_batch_rows(spark, root))
-    return lake.read().select(*LAKE_ROW_COLUMNS)
+    return lake
+
+
+def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Trades that collection missed, as gaps in the ids of each pair to backfill."""
+    pairs = settings.backfill_pairs(tables.symbol_settings(spark, root))
+    return gaps.backfill_gaps(_merged_lake(spark, root, "gaps-lake").read(), tables.tick_messages(spark, root), pairs)
+
+
+def trade_history(spark: SparkSession, root: str) -> DataFrame:
+    """Collected trades and those that only the live feed caught, each once, stored by day and pair."""
+    live = ingest.as_stored_ticks(ingest.first_arrivals(tables.tick_messages(spark, root)))
+    store = TradeLake(spark, f"{run_dir(spark, 'history')}/trades", STORAGE.partition_by, history.HISTORY_STORED)
+    store.merge(history.trade_history(_merged_lake(spark, root, "history-lake").read(), live), version=None)
+    return store.read().select("symbol", *TRADE_COLUMNS)
+
+
+def hourly_from_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly candles rolled up from the stored minute candles, saved as ``mart.hourly_ohlcv``."""
+    warehouse = Warehouse(spark)
+    warehouse.replace_table(candles.candles(staged_trades(spark, root), "1m", "trading_minute"), "mart.minute_ohlcv")
+    hours = candles.rollup_candles(spark.table("mart.minute_ohlcv"), "1h", "trading_minute", "trading_hour")
+    return warehouse.replace_table(hours, "mart.hourly_ohlcv")
 
 
 def lake_compaction(spark: SparkSession, root: str) -> DataFrame:

@@ -234,3 +234,40 @@ UNION ALL
 SELECT 'mart.hourly_ohlcv', CAST(count(*) AS BIGINT)
 FROM ({_candle_sql("date_trunc('hour', traded_at)", "trading_hour")})
 """
+
+# Reference SQL: the collected trades and the live trades that none of them is, each once.
+TRADE_HISTORY_SQL = f"""
+WITH collected AS ({PARTITION_MERGE_SQL}), live AS ({TICK_STREAM_INGEST_SQL}),
+names AS (SELECT replace(symbol, '-', '') AS live_symbol, min(symbol) AS name FROM collected GROUP BY 1),
+fed AS (SELECT coalesce(name, symbol) AS pair, live.* FROM live LEFT JOIN names ON live_symbol = symbol)
+SELECT DISTINCT ON (symbol, id) symbol, id, price, qty, quoteQty, time, isBuyerMaker, isBestMatch, tick_volume, tick_direction
+FROM collected
+UNION ALL
+SELECT pair, trade_id, price, qty, NULL, traded_at, buyer_maker, NULL, tick_volume, tick_direction
+FROM fed
+WHERE NOT EXISTS (SELECT 1 FROM collected c WHERE c.symbol IS NOT DISTINCT FROM pair AND c.id IS NOT DISTINCT FROM trade_id)
+"""
+
+# Reference SQL: runs of ids that are not stored, found by looking from each id to the next.
+BACKFILL_GAPS_SQL = rf"""
+WITH collected AS ({PARTITION_MERGE_SQL}),
+pairs AS (
+  SELECT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol, min(coalesce(backfill.batchsize, 1000)) AS batchsize
+  FROM symbol_settings WHERE coalesce(enabled, true) AND coalesce(backfill.enabled, true) GROUP BY 1),
+stored AS (SELECT symbol, id, min(time) AS time FROM collected JOIN pairs USING (symbol) WHERE id IS NOT NULL GROUP BY ALL),
+known AS (
+  SELECT symbol, id FROM stored
+  UNION ALL
+  SELECT p.symbol, trade_id FROM tick_stream t JOIN pairs p ON t.symbol = replace(p.symbol, '-', '')
+  WHERE event_type = 'trade' AND trade_id IS NOT NULL),
+fenced AS (
+  SELECT symbol, id, time FROM stored
+  UNION ALL SELECT symbol, min(id) - 1, NULL FROM known GROUP BY symbol
+  UNION ALL SELECT symbol, max(id) + 1, NULL FROM known GROUP BY symbol),
+steps AS (
+  SELECT symbol, lag(id) OVER w + 1 AS first_id, id - 1 AS last_id, lag(time) OVER w AS time
+  FROM fenced WINDOW w AS (PARTITION BY symbol ORDER BY id))
+SELECT symbol, first_id, last_id, last_id - first_id + 1 AS missing, CAST(epoch_us(time) // 1000 AS BIGINT) AS start_ms,
+       CAST(last_id // batchsize - first_id // batchsize + 1 AS BIGINT) AS batches
+FROM steps JOIN pairs USING (symbol) WHERE first_id <= last_id
+"""
