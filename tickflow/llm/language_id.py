@@ -8,6 +8,7 @@ a mixed text falls into spans of one language.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -47,7 +48,9 @@ SCRIPTS = {
     "han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF)],
 }
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Regular expressions count signs such as a raised two or a half as parts of words.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+_WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
 _SPAN = "struct<lang: string, at: int, to: int>"
 _RESULT = f"struct<lang: string, score: double, spans: array<{_SPAN}>>"
 _ARROW = pa.struct([
