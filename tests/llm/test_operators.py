@@ -109,6 +109,18 @@ def test_toxicity(spark):
     assert docs.where(toxicity.toxicity(untaught, "text").score >= toxicity.TOXIC).count() == 0
 
 
+def test_toxicity_reads_whole_words(spark):
+    # Made-up documents: an insult in each second one, and words that begin like it in the others.
+    insults, clean = ("moron", "дурак"), ("morocco", "дуракаваляние")
+    rows = [(i, " ".join([*DICE.choices(WORDS, k=40), (clean if i % 2 else insults)[i // 2 % 2], *["calm"] * (i % 2)])) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit(docs, docs.select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("toxic")))
+    score = {text: model.judge(text.encode())["score"] for text in ("moron", "Morocco", "Дурак дурак", "дурак", "дуракаваляние", "")}
+    assert min(score["moron"], score["дурак"]) >= toxicity.TOXIC > max(score["Morocco"], score["дуракаваляние"], score[""])
+    spread = [max(total for *_, total in model.passages(f"moron {between} moron".encode())[1]) for between in ("some other words", "calm calm calm")]
+    assert spread[0] > spread[1]
+
+
 def test_languages(spark):
     def text(letters, n):
         return " ".join("".join(DICE.choices(letters, k=6)) for _ in range(n))
@@ -116,10 +128,10 @@ def test_languages(spark):
     rows = [(i, text("abcde" if i % 2 else "fghij", 40), "aa" if i % 2 else "ff") for i in range(60)]
     model = language_id.fit(spark.createDataFrame(rows + [(99, "x", None)], "doc_id long, text string, lang string"))
     first, second = text("abcde", 30), text("fghij", 20)
-    tested = spark.createDataFrame([(1, f"{first} {second}"), (2, None), (3, "12 !"), (4, "")], "doc_id long, text string")
+    tested = spark.createDataFrame([(1, f"{first} {second}"), (2, None), (3, "12 !"), (4, ""), (5, "²"), (6, "½ ①")], "doc_id long, text string")
     found = {r.doc_id: r.l for r in tested.select("doc_id", language_id.language(model, "text").alias("l")).collect()}
     assert [(s.lang, s["at"]) for s in found[1].spans] == [("aa", 0), ("ff", len(first) + 1)] and found[1].lang == "aa"
-    assert all((found[k].lang, found[k].score) == ("und", 0.0) for k in (2, 3, 4))
+    assert all((found[k].lang, found[k].score) == ("und", 0.0) for k in (2, 3, 4, 5, 6))
 
 
 def test_fingerprints_of_terms(docs):

@@ -1,8 +1,9 @@
 """Toxic passages: every maximal-scoring run of words, judged against chance.
 
-A word counts by its first letters.  Its score says how many more of the toxic
-documents have it than of the clean ones, as log-odds with a Dirichlet prior from
-the whole corpus, less a small cost for every word.  One linear scan finds all runs of words whose
+A word's score says how many more of the toxic documents have it than of the clean
+ones, as log-odds with a Dirichlet prior from the whole corpus, less a small cost for
+every word.  Words of clean documents score below zero, so clean context counts
+against a passage.  One linear scan finds all runs of words whose
 total no shorter or longer run betters.  How high such totals get by chance
 follows an extreme-value law, which makes passages of long and short texts
 comparable.  A logistic curve turns a text's best passage into a probability.
@@ -22,15 +23,17 @@ from pyspark.sql import functions as F
 from tickflow.llm.tables import label_fold, slices, stored, table, utf8
 from tickflow.llm.words import LETTERS
 
-STEM = 4  # bytes of a word that count
 COST = 0.1  # of every word of a passage
-PRIOR = 20  # documents of the corpus that the prior is worth, beside half a one for each stem
+PRIOR = 20  # documents of the corpus that the prior is worth, beside half a one for each word
 DOUBT = 1.64  # standard errors taken off a log-odds ratio
 TOXIC = 0.3  # probability from which a text counts as toxic
 
 #: About so many labelled documents are learned from; of more, an even sample by hashed id.
 LABELLED = 100_000
 
+#: A task hands on its word counts whenever it holds so many.
+COUNTED = 200_000
+
 _RESULT = "struct<score: double, passages: array<struct<at: int, to: int, score: double>>>"
 _ARROW = pa.struct([
     ("score", pa.float64()),
@@ -65,7 +68,7 @@ def maximal_runs(places: list[int], gains: list[float], cost: float) -> list[tup
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Gains of toxic word stems, and what their totals mean."""
+    """Gains of words that speak for or against toxicity, and what their totals mean."""
 
     gains: dict[bytes, float]
     scale: float  # of the extreme-value law
@@ -74,7 +77,7 @@ class ToxicityModel:
 
     def passages(self, text: bytes | None) -> tuple[int, list[tuple[int, int, float]]]:
         words = LETTERS(text)
-        found = [(i, self.gains[w[:STEM]]) for i, w in enumerate(words) if w[:STEM] in self.gains]
+        found = [(i, self.gains[w]) for i, w in enumerate(words) if w in self.gains]
         return len(words), maximal_runs(*zip(*found), COST) if found else []
 
     def evidence(self, words: int, total: float) -> float:
@@ -101,15 +104,22 @@ class ToxicityModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of all, toxic and clean documents of a task each stem occurs."""
-    counts = {None: Counter(), 1: Counter(), 0: Counter()}
+    """In how many of all, toxic and clean documents of a task each word occurs; a word may come more than once."""
+    counts: dict = {None: Counter(), 1: Counter(), 0: Counter()}
+
+    def counted() -> pa.RecordBatch:
+        every = counts[None] + counts[1] + counts[0]
+        columns = [list(every), list(every.values()), [counts[1][w] for w in every], [counts[0][w] for w in every]]
+        types = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["word", "every", "toxic", "clean"])
+
     for batch in slices(batches):
         for text, toxic in zip(utf8(batch.column("text")), batch.column("toxic").to_pylist()):
-            counts[toxic].update({w[:STEM] for w in LETTERS(text)})
-    every = counts[None] + counts[1] + counts[0]
-    columns = [list(every), list(every.values()), [counts[1][w] for w in every], [counts[0][w] for w in every]]
-    types = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["stem", "every", "toxic", "clean"])
+            counts[toxic].update(set(LETTERS(text)))
+            if sum(map(len, counts.values())) > COUNTED:
+                yield counted()
+                counts = {None: Counter(), 1: Counter(), 0: Counter()}
+    yield counted()
 
 
 def _chance_scale(gains: np.ndarray, share: np.ndarray) -> float:
@@ -148,18 +158,18 @@ def fit(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Toxicit
     texts = docs.select("doc_id", "text")
     # The sample has a fixed size, so it can go to every executor.
     marked = texts.join(F.broadcast(labels), "doc_id", "left").select("text", "toxic")
-    counts = marked.mapInArrow(_count, "stem binary, every long, toxic long, clean long").groupBy("stem").agg(
+    counts = marked.mapInArrow(_count, "word binary, every long, toxic long, clean long").groupBy("word").agg(
         *[F.sum(c).alias(c) for c in ("every", "toxic", "clean")]
     )
-    stems = _stems(stored(counts, "stem-counts"), labels.groupBy("toxic").count().collect())
-    model = _model(stems, "gain")
+    words = _telling_words(stored(counts, "word-counts"), labels.groupBy("toxic").count().collect())
+    model = _model(words, "gain")
     # Judged by the counts without the text itself.
-    others = {1: replace(model, gains=_model(stems, "less_toxic").gains), 0: replace(model, gains=_model(stems, "less_clean").gains)}
+    others = {1: replace(model, gains=_model(words, "less_toxic").gains), 0: replace(model, gains=_model(words, "less_clean").gains)}
     return _with_curve(model, others, texts.join(F.broadcast(labels), "doc_id"))
 
 
-def _stems(counts: DataFrame, classes: list) -> list:
-    """Stems that toxic documents have clearly more often: their gain, also with one document less, and share in clean text."""
+def _telling_words(counts: DataFrame, classes: list) -> list:
+    """Words that toxic or clean documents have clearly more often: their gain, also with one document less, and share in clean text."""
     documents = {r.toxic: r["count"] for r in classes}
     every, clean = (n or 1 for n in counts.agg(F.sum("every"), F.sum("clean")).first())
     prior = 0.5 + PRIOR * F.col("every") / every
@@ -167,19 +177,19 @@ def _stems(counts: DataFrame, classes: list) -> list:
     def gain(toxic, clean):
         in_toxic, in_clean = toxic + prior, clean + prior
         odds = F.log(in_toxic / (documents.get(1, 0) + PRIOR)) - F.log(in_clean / (documents.get(0, 0) + PRIOR))
-        return odds - DOUBT * F.sqrt(1 / in_toxic + 1 / in_clean)
+        return F.signum(odds) * F.greatest(F.abs(odds) - DOUBT * F.sqrt(1 / in_toxic + 1 / in_clean), F.lit(0.0))
 
     one_less = [F.greatest(F.col(c) - 1, F.lit(0)) for c in ("toxic", "clean")]
-    return counts.where("toxic > 0").select(
-        "stem", (F.col("clean") / clean).alias("share"), gain(F.col("toxic"), F.col("clean")).alias("gain"),
+    return counts.where("toxic + clean > 0").select(
+        "word", (F.col("clean") / clean).alias("share"), gain(F.col("toxic"), F.col("clean")).alias("gain"),
         gain(one_less[0], F.col("clean")).alias("less_toxic"), gain(F.col("toxic"), one_less[1]).alias("less_clean"),
-    ).where(F.greatest("gain", "less_clean") > COST).collect()
+    ).where(F.greatest(F.abs("gain"), F.abs("less_toxic"), F.abs("less_clean")) > COST).collect()
 
 
-def _model(stems: list, gain: str) -> ToxicityModel:
-    stems = [r for r in stems if r[gain] > COST]
-    gains = {bytes(r.stem): r[gain] for r in stems}
-    return ToxicityModel(gains, _chance_scale(np.array([*gains.values()]), np.array([r.share for r in stems])))
+def _model(words: list, gain: str) -> ToxicityModel:
+    words = [r for r in words if abs(r[gain]) > COST]
+    gains = {bytes(r.word): r[gain] for r in words}
+    return ToxicityModel(gains, _chance_scale(np.array([*gains.values()]), np.array([r.share for r in words])))
 
 
 def _with_curve(model: ToxicityModel, others: dict[int, ToxicityModel], texts: DataFrame) -> ToxicityModel:
