@@ -106,6 +106,35 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert len(first) == 1
 
 
+def test_late_trades_correct_stored_candles(spark, scratch):
+    batches = [
+        [msg(1, 1, 0, 10), msg(2, 2, 30, 12), msg(3, 3, 400, 11)],
+        # Late for the first minute: an earlier trade of that minute, its highest, and a copy of one.
+        [msg(4, 4, 59, 15, qty="2.0"), msg(5, 2, 30, 12), msg(6, 5, 90, 7)],
+        [msg(7, 4, 59, 15, qty="2.0"), msg(8, 6, 0, 8), msg(9, 7, 900, 13)],
+    ]
+    job = LiveCandles(spark, f"{scratch}/out", keep_corrected=True)
+    frames = [spark.createDataFrame([tuple(r[f] for f in TICK_MESSAGE.fieldNames()) for r in rows], TICK_MESSAGE)
+              for rows in batches]
+
+    def stored():
+        return sorted((int(r.window_start.timestamp() * 1000 - BASE_MS) // 60_000, r.open, r.high, r.low, r.close,
+                       r.volume, r.trade_count, r.late_count) for r in job.corrected_candles().collect())
+
+    assert stored() == []
+    job.process(frames[0], 0)
+    assert stored() == [(0, 10.0, 12.0, 10.0, 12.0, 22.0, 2, 0)]
+    job.process(frames[1], 1)
+    second = [(0, 10.0, 15.0, 10.0, 15.0, 52.0, 3, 1), (1, 7.0, 7.0, 7.0, 7.0, 7.0, 1, 1)]
+    assert stored() == second
+    job.process(frames[1], 1)
+    assert stored() == second
+    job.process(frames[2], 2)
+    assert stored() == [(0, 10.0, 15.0, 8.0, 15.0, 60.0, 4, 2), second[1], (6, 11.0, 11.0, 11.0, 11.0, 11.0, 1, 0)]
+    assert job.late_trades().count() == 3
+    assert job.candles().count() == 2
+
+
 def test_live_candles_match_model_on_ticks(spark, sf_small, scratch):
     ticks = tables.tick_messages(spark, sf_small)
     messages = [r.asDict() for r in ticks.collect()]

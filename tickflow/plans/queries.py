@@ -482,9 +482,9 @@ def tick_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
                                "tick_volume", "tick_direction", "received_at", "year", "month", "day")
 
 
-def _live_candles(spark: SparkSession, root: str) -> live_candles.LiveCandles:
+def _live_candles(spark: SparkSession, root: str, **settings) -> live_candles.LiveCandles:
     base = run_dir(spark, "live-candles")
-    job = live_candles.LiveCandles(spark, f"{base}/out")
+    job = live_candles.LiveCandles(spark, f"{base}/out", **settings)
     stream = ingest.read_tick_stream(spark, _stream_source(root, tables.TICK_STREAM))
     job.start(stream, f"{base}/checkpoint").awaitTermination()
     return job
@@ -505,6 +505,17 @@ def stream_late_trades(spark: SparkSession, root: str) -> DataFrame:
     return _live_candles(spark, root).late_trades()
 
 
+def live_candles_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Closed one-minute live candles with the trades that arrived too late for them, and how many those were."""
+    return _live_candles(spark, root, keep_corrected=True).corrected_candles()
+
+
+def stream_candles_interval(spark: SparkSession, root: str, interval: str = "15m",
+                            lateness_ms: int = 10 * 60 * 1000) -> DataFrame:
+    """Closed live candles per pair at a chosen interval and allowed lateness."""
+    return _live_candles(spark, root, interval=interval, lateness_ms=lateness_ms).candles()
+
+
 # ---------------------------------------------------------------- warehouse objects
 
 

@@ -150,25 +150,30 @@ SELECT symbol, trade_id, CAST(price AS DOUBLE) AS price, CAST(qty AS DOUBLE) AS
 FROM firsts
 """
 
-_LIVE = """
+
+def _live_sql(step: int = 60_000, lateness: int = 120_000) -> str:
+    return f"""
 marked AS (
   SELECT *, max(CASE WHEN event_type = 'trade' THEN trade_time END)
-              OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 120000 AS wm
+              OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {lateness} AS wm
   FROM tick_stream),
 firsts AS (
   SELECT * FROM marked WHERE event_type = 'trade'
   QUALIFY row_number() OVER (PARTITION BY symbol, trade_id ORDER BY seq) = 1),
 priced AS (
-  SELECT *, CAST(price AS DOUBLE) AS p, CAST(qty AS DOUBLE) AS q, trade_time - trade_time % 60000 AS start
+  SELECT *, CAST(price AS DOUBLE) AS p, CAST(qty AS DOUBLE) AS q, trade_time - trade_time % {step} AS start
   FROM firsts WHERE CAST(price AS DOUBLE) > 0),
-final AS (SELECT max(trade_time) - 120000 AS wm FROM tick_stream WHERE event_type = 'trade'),
+final AS (SELECT max(trade_time) - {lateness} AS wm FROM tick_stream WHERE event_type = 'trade'),
 emitted AS (
   SELECT symbol, start, first(p ORDER BY trade_time, trade_id, p) AS open, max(p) AS high, min(p) AS low,
          last(p ORDER BY trade_time, trade_id, p) AS close, sum(p * q) AS volume,
          CAST(count(*) AS BIGINT) AS trade_count
-  FROM priced WHERE wm IS NULL OR start + 60000 > wm
+  FROM priced WHERE wm IS NULL OR start + {step} > wm
   GROUP BY symbol, start
-  HAVING start + 60000 <= (SELECT wm FROM final))"""
+  HAVING start + {step} <= (SELECT wm FROM final))"""
+
+
+_LIVE = _live_sql()
 
 # Reference SQL: closed live minute candles.
 STREAM_CANDLES_SQL = f"""
@@ -178,6 +183,26 @@ SELECT symbol, epoch_ms(start) AT TIME ZONE 'UTC' AS window_start,
 FROM emitted
 """
 
+# Reference SQL: closed live candles of 15 minutes, with 10 minutes of allowed lateness.
+STREAM_CANDLES_15M_SQL = f"""
+WITH {_live_sql(900_000, 600_000).strip()}
+SELECT symbol, epoch_ms(start) AT TIME ZONE 'UTC' AS window_start,
+       epoch_ms(start + 900000) AT TIME ZONE 'UTC' AS window_end, open, high, low, close, volume, trade_count
+FROM emitted
+"""
+
+# Reference SQL: closed live minute candles over all their trades, late ones too.
+LIVE_CANDLES_CORRECTED_SQL = f"""
+WITH {_LIVE.strip()}
+SELECT symbol, epoch_ms(start) AT TIME ZONE 'UTC' AS window_start,
+       epoch_ms(start + 60000) AT TIME ZONE 'UTC' AS window_end,
+       first(p ORDER BY trade_time, trade_id NULLS FIRST) AS open, max(p) AS high, min(p) AS low,
+       last(p ORDER BY trade_time, trade_id NULLS FIRST) AS close, sum(p * q) AS volume,
+       CAST(count(*) AS BIGINT) AS trade_count, CAST(count(*) FILTER (start + 60000 <= wm) AS BIGINT) AS late_count
+FROM priced GROUP BY symbol, start
+HAVING start + 60000 <= (SELECT wm FROM final)
+"""
+
 # Reference SQL: the latest 1,000 closed live candles per pair.
 CANDLE_LOOKBACK_SQL = f"""
 WITH {_LIVE.strip()}

@@ -20,7 +20,10 @@ carries its state between batches in versioned files:
   the lateness, not by the stream);
 * ``seen``      -- keys of every first arrival, partitioned by trade date so
   a copy is checked only against its own day;
-* ``lookback``  -- the latest emitted candles per pair.
+* ``lookback``  -- the latest emitted candles per pair;
+* ``corrected`` -- if asked for, all closed candles with the late trades
+  added, partitioned by day: a batch rewrites the days that it closes or
+  corrects candles of, as a new version of each.
 
 Every output of micro-batch N is written under ``epoch=N`` with an
 overwrite, and the state read by batch N is the latest one written before
@@ -71,6 +74,13 @@ OPEN_STATE = T.StructType([
     T.StructField("trade_count", T.LongType()),
 ])
 
+CORRECTED_STATE = T.StructType([
+    *OPEN_STATE.fields,
+    T.StructField("late_count", T.LongType()),
+    T.StructField("day", T.LongType()),
+    T.StructField("epoch", T.LongType()),
+])
+
 LATE = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("trade_id", T.LongType()),
@@ -119,17 +129,41 @@ def with_watermark_before(messages: DataFrame, prior_max_ms: int | None, latenes
             .drop("_chunk", "_tt", "_before_chunk", "_before_in_chunk")
 
 
+def partial_candles(trades: DataFrame) -> DataFrame:
+    """What a set of trades adds to the candle of each pair and window."""
+    key = F.struct(F.col("trade_time").alias("t"), F.col("trade_id").alias("id"), F.col("_price").alias("p"))
+    return trades.groupBy("symbol", F.col("_start").alias("start_ms")).agg(
+        F.min(key).alias("open_key"), F.max(key).alias("close_key"),
+        F.max("_price").alias("high"), F.min("_price").alias("low"),
+        F.sum(F.col("_price") * F.col("_qty")).alias("volume"),
+        F.count(F.lit(1)).alias("trade_count"))
+
+
+def joined_candles(parts: DataFrame, *also_summed: str) -> DataFrame:
+    """One partial candle per pair and window out of several."""
+    return parts.groupBy("symbol", "start_ms").agg(
+        F.min("open_key").alias("open_key"), F.max("close_key").alias("close_key"),
+        F.max("high").alias("high"), F.min("low").alias("low"), F.sum("volume").alias("volume"),
+        *[F.sum(c).cast("long").alias(c) for c in ("trade_count", *also_summed)])
+
+
 class LiveCandles:
-    """State and outputs of the live candle job under ``root``."""
+    """State and outputs of the live candle job under ``root``.
+
+    With ``keep_corrected``, the job also keeps a table of closed candles that
+    late trades correct; set it from the job's first run on.
+    """
 
     def __init__(self, spark: SparkSession, root: str, interval: str = STREAM.candlestick_interval,
-                 lateness_ms: int = STREAM.watermark_ms, max_lookback: int = STREAM.max_lookback):
+                 lateness_ms: int = STREAM.watermark_ms, max_lookback: int = STREAM.max_lookback,
+                 keep_corrected: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.interval = interval
         self.step_ms = interval_seconds(interval) * 1000
         self.lateness_ms = lateness_ms
         self.max_lookback = max_lookback
+        self.keep_corrected = keep_corrected
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -167,8 +201,40 @@ class LiveCandles:
         """The latest ``max_lookback`` emitted candles per pair after the last batch."""
         return self._epoch_rows("lookback", LOOKBACK, self._last_epoch(None))
 
+    def corrected_candles(self) -> DataFrame:
+        """Every closed candle with its late trades, and how many those are (``late_count``)."""
+        last = self._last_epoch(None)
+        return self._as_candles(self._corrected_state(-1 if last is None else last), "late_count")
+
+    def _as_candles(self, parts: DataFrame, *more: str) -> DataFrame:
+        return parts.select(
+            "symbol", epoch_ms_to_timestamp("start_ms").alias("window_start"),
+            epoch_ms_to_timestamp(F.col("start_ms") + self.step_ms).alias("window_end"),
+            F.col("open_key.p").alias("open"), "high", "low", F.col("close_key.p").alias("close"),
+            "volume", "trade_count", *more)
+
     # ------------------------------------------------------------ state
 
+    def _corrected_state(self, last: int, days: list[int] | None = None) -> DataFrame:
+        """The corrected candles after batch ``last``: the latest version of each day, or of the given days."""
+        rows = self._read("corrected", CORRECTED_STATE).where(F.col("epoch") <= last)
+        if days is not None:
+            rows = rows.where(F.col("day").isin(days))
+        # Only folder names are needed to tell the versions; there is one row per day.
+        latest = rows.groupBy("day").agg(F.max("epoch").alias("epoch"))
+        return rows.join(F.broadcast(latest), ["day", "epoch"]).drop("day", "epoch")
+
+    def _correct(self, closed: DataFrame, late: DataFrame, epoch: int) -> None:
+        """Add newly closed candles and late trades to the stored candles of their days."""
+        added = closed.withColumn("late_count", F.lit(0).cast("long")) \
+            .unionByName(late.withColumn("late_count", F.col("trade_count"))).checkpoint()
+        day = F.floor(F.col("start_ms") / 86_400_000).cast("long")
+        days = [r[0] for r in added.select(day).distinct().collect()]
+        candles = joined_candles(self._corrected_state(epoch - 1, days).unionByName(added), "late_count")
+        candles.withColumns({"day": day, "epoch": F.lit(epoch).cast("long")}) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("day", "epoch").parquet(self._path("corrected"))
+
     def _prior_state(self, before: int | None) -> tuple[int | None, int | None]:
         """The last completed epoch before ``before`` and its clock, in one read."""
         clock = self._read("clock", T.StructType([T.StructField("max_ms", T.LongType()),
@@ -211,22 +277,13 @@ class LiveCandles:
         priced = new.where(F.col("_price") > 0)
         on_time = F.col("wm_before").isNull() | (F.col("_start") + self.step_ms > F.col("wm_before"))
         counted = priced.where(on_time)
-        late = priced.where(~on_time).select(
+        missed = priced.where(~on_time)
+        late = missed.select(
             "symbol", "trade_id", epoch_ms_to_timestamp("trade_time").alias("trade_time"),
             "received_at", epoch_ms_to_timestamp("_start").alias("window_start"))
 
-        key = F.struct(F.col("trade_time").alias("t"), F.col("trade_id").alias("id"),
-                       F.col("_price").alias("p"))
-        partial = counted.groupBy("symbol", F.col("_start").alias("start_ms")).agg(
-            F.min(key).alias("open_key"), F.max(key).alias("close_key"),
-            F.max("_price").alias("high"), F.min("_price").alias("low"),
-            F.sum(F.col("_price") * F.col("_qty")).alias("volume"),
-            F.count(F.lit(1)).alias("trade_count"))
         carried = self._epoch_rows("open", OPEN_STATE, prior_epoch)
-        merged = carried.unionByName(partial).groupBy("symbol", "start_ms").agg(
-            F.min("open_key").alias("open_key"), F.max("close_key").alias("close_key"),
-            F.max("high").alias("high"), F.min("low").alias("low"),
-            F.sum("volume").alias("volume"), F.sum("trade_count").cast("long").alias("trade_count"))
+        merged = joined_candles(carried.unionByName(partial_candles(counted)))
 
         # Over all messages: trades without an id share one first arrival, but each moves the clock.
         batch_max = trades.agg(F.max("trade_time")).first()[0]
@@ -234,14 +291,12 @@ class LiveCandles:
         wm_after = None if new_max is None else new_max - self.lateness_ms
         closes = (F.col("start_ms") + self.step_ms <= F.lit(wm_after)) if wm_after is not None else F.lit(False)
 
-        emitted = merged.where(closes).select(
-            "symbol", epoch_ms_to_timestamp("start_ms").alias("window_start"),
-            epoch_ms_to_timestamp(F.col("start_ms") + self.step_ms).alias("window_end"),
-            F.col("open_key.p").alias("open"), "high", "low", F.col("close_key.p").alias("close"),
-            "volume", "trade_count")
+        emitted = self._as_candles(merged.where(closes))
         self._write(emitted, "candles", epoch)
         self._write(late, "late", epoch)
         self._write(merged.where(~closes), "open", epoch)
+        if self.keep_corrected:
+            self._correct(merged.where(closes), partial_candles(missed), epoch)
         emitted_now = self._epoch_rows("candles", CANDLE, epoch).drop("window_end")
         previous = self._epoch_rows("lookback", LOOKBACK, prior_epoch).drop("rank")
         w = Window.partitionBy("symbol").orderBy(F.desc("window_start"))
