@@ -69,6 +69,14 @@ def stage_trades(trades: DataFrame) -> DataFrame:
     return positive_price_filter(trades).select(*[c.alias(n) for n, c in staging_columns().items()])
 
 
+# The staging layer over table ``trades`` as the text of a lasting view; gives what stage_trades does.
+STAGING_VIEW = """
+SELECT symbol, id, price, qty, quoteQty, time AS traded_at, isBuyerMaker, isBestMatch, tick_volume, tick_direction,
+       try_to_date(format_string('%04d-%02d-%02d', year, month, day), 'yyyy-MM-dd') AS partition_date
+FROM trades WHERE price > 0
+"""
+
+
 def trades_since(df: DataFrame, since_ms: int | None, time_col: str = "time") -> DataFrame:
     """Rows at or after ``since_ms`` (epoch ms, inclusive). Only ``None`` means no bound."""
     if since_ms is None:

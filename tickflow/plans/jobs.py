@@ -18,6 +18,7 @@ from tickflow.operators import candles, decode, quality, settings, trades
 from tickflow.plans.warehouse import Warehouse
 from tickflow.schemas import LAKE_STORED
 from tickflow.session import checkpoint_root, run_dir
+from tickflow.sources.csv_lake import scan_csv_tree
 from tickflow.sources.lake import TradeLake, batch_rows_as_lake_rows, with_trade_date_partitions
 from tickflow.sources.quarantine import rejects_rows
 
@@ -52,6 +53,16 @@ def candle_store(spark: SparkSession, path: str, bucket: str) -> TradeLake:
     return TradeLake(spark, path, ["trading_date"], schema, ["symbol", bucket])
 
 
+def warehouse_from_csv(spark: SparkSession, root: str, warehouse: Warehouse) -> WarehouseTables:
+    """Rebuild the warehouse from the daily CSV files below ``root``; ``filename`` is a file's path below it.
+
+    Any folder above the date folders can be the root.
+    """
+    lines = scan_csv_tree(spark, root).withColumn("filename", F.concat(F.lit("/"), "rel_path"))
+    loaded = trades.load_trades(lines).withColumn("filename", F.substr("filename", F.lit(2)))
+    return rebuild_warehouse(loaded, warehouse)
+
+
 def collect_and_store(responses: DataFrame, lake: TradeLake, rejects: TradeLake) -> DataFrame:
     """Landed responses -> quarantine for bad ones, processed trades merged into the lake.
 
@@ -75,22 +86,28 @@ class WarehouseTables:
     stg_trades: DataFrame
     minute_ohlcv: DataFrame
     hourly_ohlcv: DataFrame
-    report: DataFrame
+    report: DataFrame | None = None
 
 
-def refresh_warehouse(lines: DataFrame, warehouse: Warehouse) -> WarehouseTables:
-    """Reload the lake into ``trades``, publish ``stg_trades``, rebuild both candle marts, check all.
+def rebuild_warehouse(loaded: DataFrame, warehouse: Warehouse) -> WarehouseTables:
+    """Replace table ``trades`` by the loaded trades, publish ``stg_trades`` and rebuild both candle marts.
 
     Hourly candles are rolled up from the stored minute candles instead of
     re-reading every trade.
     """
-    loaded = warehouse.replace_table(trades.load_trades(lines), "trades")
-    stg = warehouse.publish_view(trades.stage_trades(loaded), "stg_trades")
+    loaded = warehouse.replace_table(loaded, "trades")
+    stg = warehouse.create_view("stg_trades", trades.STAGING_VIEW)
     minute = warehouse.replace_table(candles.candles(stg, "1m", "trading_minute"), "mart.minute_ohlcv")
     hourly = warehouse.replace_table(
         candles.rollup_candles(minute, "1h", "trading_minute", "trading_hour"), "mart.hourly_ohlcv")
-    report = quality.warehouse_report(loaded, hourly, minute)
-    return WarehouseTables(loaded, stg, minute, hourly, report)
+    return WarehouseTables(loaded, stg, minute, hourly)
+
+
+def refresh_warehouse(lines: DataFrame, warehouse: Warehouse) -> WarehouseTables:
+    """Rebuild the warehouse and run all quality checks over it."""
+    built = rebuild_warehouse(trades.load_trades(lines), warehouse)
+    built.report = quality.warehouse_report(built.trades, built.hourly_ohlcv, built.minute_ohlcv)
+    return built
 
 
 def range_backfill(lines: DataFrame, symbol_settings: DataFrame, target: TradeLake,

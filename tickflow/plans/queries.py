@@ -359,6 +359,14 @@ def _merged_lake(spark: SparkSession, root: str, name: str) -> TradeLake:
     return lake
 
 
+def daily_file_export(spark: SparkSession, root: str) -> DataFrame:
+    """The merged lake published as one CSV file per day and pair under its exact path, read back."""
+    target = run_dir(spark, "daily-files")
+    csv_lake.export_daily_files(_merged_lake(spark, root, "export-lake").read(), target)
+    lines = csv_lake.scan_csv_tree(spark, target, schema=csv_lake.SINK_TRADE)
+    return lines.select(F.col("rel_path").alias("filename"), *csv_lake.SINK_TRADE.fieldNames())
+
+
 def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Trades that collection missed, as gaps in the ids of each pair to backfill."""
     pairs = settings.backfill_pairs(tables.symbol_settings(spark, root))
@@ -520,11 +528,10 @@ def stream_candles_interval(spark: SparkSession, root: str, interval: str = "15m
 
 
 def staging_view(spark: SparkSession, root: str) -> DataFrame:
-    """Reload table ``trades`` and publish view ``stg_trades`` over it; rows of the view, via SQL."""
+    """Reload table ``trades`` and keep view ``stg_trades`` over it for all sessions; rows of the view."""
     wh = Warehouse(spark)
-    loaded = wh.replace_table(loaded_trades(spark, root), "trades")
-    wh.publish_view(trades.stage_trades(loaded), "stg_trades")
-    return spark.sql("SELECT * FROM stg_trades")
+    wh.replace_table(loaded_trades(spark, root), "trades")
+    return wh.create_view("stg_trades", trades.STAGING_VIEW)
 
 
 def mart_tables(spark: SparkSession, root: str) -> DataFrame:

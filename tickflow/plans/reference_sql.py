@@ -62,6 +62,13 @@ UNION ALL
 SELECT {_LAKE_COLS} FROM lake l WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.symbol = l.symbol AND w.id = l.id)
 """)
 
+# Reference SQL: the lines of the merged lake, each with the daily file that it belongs to.
+DAILY_FILE_EXPORT_SQL = f"""
+SELECT printf('raw/trades/%04d/%02d/%02d/%s_trades.csv', year, month, day, lower(symbol)) AS filename, id, price, qty,
+       quoteQty, time, isBuyerMaker, isBestMatch, tick_volume, tick_direction
+FROM ({PARTITION_MERGE_SQL}) WHERE time IS NOT NULL
+"""
+
 # Reference SQL: the lake after each batch replaced the partitions it touches.
 PARTITION_OVERWRITE_SQL = _processed_sql(f""",
 top AS (SELECT year, month, day, symbol, max(batch_id) AS top FROM proc GROUP BY ALL),

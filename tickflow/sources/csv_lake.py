@@ -3,18 +3,22 @@
 The collector's lake holds one CSV file with a header per UTC day and pair,
 at ``<base>/YYYY/MM/DD/<lower-case pair>_trades.csv``.  This module writes
 processed trades in the same spirit with Spark's partitioned layout (one
-folder per year, month, day and pair), and scans CSV trees of either layout
-with a fixed schema -- no inference pass -- and checked headers.
+folder per year, month, day and pair) or as exactly those files, and scans CSV
+trees of either layout with a fixed schema -- no inference pass -- and checked
+headers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickflow.config import STORAGE
+from tickflow.functions.paths import partition_path
 from tickflow.functions.time import utc_date
 from tickflow.schemas import CSV_TRADE, LAKE_PARTITIONS, TRADE_COLUMNS
+from tickflow.sources.named_files import write_named_files
 
 # Timestamps as the collector writes them, e.g. 2024-04-01 00:41:14.142000+00:00;
 # the fraction is optional when reading.
@@ -58,6 +62,22 @@ def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("timestampFormat", CSV_TIMESTAMP_READ).csv(path))
 
 
+def write_csv_files(trades: DataFrame, path: Column, root: str) -> None:
+    """Write each trade to the headed CSV file ``path`` below ``root``, ordered by time and id."""
+    line = F.to_csv(F.struct(*CSV_TRADE.fieldNames()), {"timestampFormat": CSV_TIMESTAMP_WRITE})
+    write_named_files(trades.select(path.alias("path"), line.alias("line"), "time", "id"), root,
+                      ",".join(CSV_TRADE.fieldNames()), ["time", "id"])
+
+
+def export_daily_files(lake_rows: DataFrame, root: str, base: str = STORAGE.path_base) -> None:
+    """Publish lake rows as one CSV file per day and pair, ``<base>/YYYY/MM/DD/<pair>_trades.csv`` below ``root``.
+
+    Rows without a time or a pair belong to no file.
+    """
+    path = partition_path(base, "year", "month", "day", "symbol")
+    write_csv_files(lake_rows.where(F.col("time").isNotNull() & path.isNotNull()), path, root)
+
+
 def scan_csv_tree(spark: SparkSession, root: str, name_glob: str = "*_trades.csv",
                   schema: T.StructType = CSV_TRADE) -> DataFrame:
     """Every daily trade CSV under ``root`` as one table, with each row's path relative to ``root``.
