@@ -480,6 +480,27 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return lake.read().select(*LAKE_ROW_COLUMNS)
 
 
+def lake_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected responses as batch collection and then the response stream leave them in one quarantine."""
+    base = run_dir(spark, "quarantine")
+    lake = TradeLake(spark, f"{base}/lake", STORAGE.partition_by)
+    lake.import_lines(tables.lake_lines(spark, root))
+    rejects = quarantine.quarantine(spark, f"{base}/quarantine")
+    jobs.collect_and_store(tables.landed_responses(spark, root), lake, rejects)
+    stream = ingest.read_response_stream(spark, _stream_source(root, tables.LANDED_RESPONSES))
+    ingest.start_response_ingest(stream, lake, rejects, f"{base}/checkpoint").awaitTermination()
+    return rejects.read().select("batch_id", "symbol", "status", "reason", "requested_at")
+
+
+def tick_stream_ingest_late(spark: SparkSession, root: str) -> DataFrame:
+    """Stored live trades that first arrived after their minute candle had closed."""
+    late = _live_candles(spark, root).late_trades().select("symbol", "trade_id", "window_start").alias("l")
+    same = [F.col(f"s.{k}").eqNullSafe(F.col(f"l.{k}")) for k in ("symbol", "trade_id")]
+    return tick_stream_ingest(spark, root).alias("s").join(late, same).select(
+        *[f"s.{c}" for c in ("symbol", "trade_id", "price", "qty", "traded_at", "buyer_maker", "tick_volume",
+                             "tick_direction", "received_at")], "l.window_start", "s.year", "s.month", "s.day")
+
+
 def tick_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Live trades stored once each in the day-and-pair lake."""
     base = run_dir(spark, "tick-ingest")

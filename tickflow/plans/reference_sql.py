@@ -228,6 +228,22 @@ SELECT symbol, trade_id, epoch_ms(trade_time) AT TIME ZONE 'UTC' AS trade_time,
 FROM priced WHERE wm IS NOT NULL AND start + 60000 <= wm
 """
 
+# Reference SQL: the stored live trades among them, with all their values.
+TICK_STREAM_INGEST_LATE_SQL = f"""
+WITH late AS ({STREAM_LATE_TRADES_SQL})
+SELECT s.symbol, s.trade_id, price, qty, traded_at, buyer_maker, tick_volume, tick_direction, s.received_at,
+       window_start, year, month, day
+FROM ({TICK_STREAM_INGEST_SQL}) s JOIN late l
+  ON s.symbol IS NOT DISTINCT FROM l.symbol AND s.trade_id IS NOT DISTINCT FROM l.trade_id
+"""
+
+# Reference SQL: rejected responses with the time of the request.
+LAKE_QUARANTINE_SQL = "WITH " + ACCEPTED_RESPONSES_CTE + """
+SELECT batch_id, symbol, status,
+       CASE WHEN status IS NULL OR status <> 200 THEN 'http_status' ELSE 'bad_body' END AS reason, requested_at
+FROM acc WHERE NOT accepted
+"""
+
 
 def _quality_report_sql() -> str:
     stg = f"""
