@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from tickflow.llm.components import connected_components
 from tickflow.llm.hamming import near_links
-from tickflow.llm.tables import slices, small_or_shuffled, stored, table, utf8
+from tickflow.llm.tables import SMALL_BATCH_BYTES, slices, small_or_shuffled, stored, table, utf8
 from tickflow.llm.words import LETTERS_AND_DIGITS
 
 RADIUS = 3
@@ -53,7 +53,7 @@ def simhashes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, size=SMALL_BATCH_BYTES):
         rows, hashes, counts = [], [], []
         for doc, name, text in zip(batch.column("doc").to_pylist(), batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
             for at, line in enumerate((text or b"").split(b"\n")):

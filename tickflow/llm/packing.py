@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.tables import slices, small_or_shuffled, stored, table, utf8
+from tickflow.llm.tables import SMALL_BATCH_BYTES, slices, small_or_shuffled, stored, table, utf8
 from tickflow.llm.tokens import tokenizer_json, word_tokens
 
 SEQUENCE = 2048
@@ -119,7 +119,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, task = word_tokens(tokenizer), TaskContext.get().partitionId()
         seen = np.zeros(size + 1, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, size=SMALL_BATCH_BYTES):
             names, rows = batch.column("doc_id").to_pylist(), []
             for name, ids in zip(names, tokens.encode(utf8(batch.column("text")))):
                 ids = np.append(ids, np.uint32(END_OF_TEXT)).astype("<u4")

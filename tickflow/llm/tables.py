@@ -13,6 +13,9 @@ from tickflow.session import run_dir
 
 BATCH_BYTES = 8 << 20
 
+#: For steps that make many small objects of each text: workers keep the memory that they once took.
+SMALL_BATCH_BYTES = 1 << 20
+
 #: Joined tables of narrow rows go to every executor up to this size, some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
