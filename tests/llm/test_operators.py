@@ -54,6 +54,16 @@ def test_repeated_lines(docs):
     assert texts[4] is None and texts[5] == "" and texts[10] == "short line"
 
 
+def test_large_line_groups_fall_apart_where_no_lines_are_similar(spark):
+    # Invented lines that share a SimHash and, but for two, few words.
+    lines = [" ".join(f"w{(i * 7919 + k * k) % 50021}" for k in range(30)) for i in range(line_dedup.PART + 10)]
+    lines.append(lines[5].replace(lines[5].split()[3], "other"))
+    rows = [(i, 1, 0, bytearray(line.encode())) for i, line in enumerate(lines)]
+    texts = spark.createDataFrame(rows, "line long, component long, bits long, text binary")
+    left = line_dedup._in_groups(texts, line_dedup.RADIUS, line_dedup.SIMILARITY).collect()
+    assert sorted((r.line, r.parts) for r in left) == [(5, 1), (len(lines) - 1, 1)]
+
+
 def test_short_lines_are_deduplicated(spark):
     rows = [(1, "Read more\n---\n今天天气很好我们去公园散步吧"), (2, "read more!\n---\nnew\n今天天气很好我们去公园散步吧"), (3, "Read less")]
     cleaned = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string"), count="n").collect()

@@ -9,11 +9,12 @@ linked if their edit similarity is high enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from operator import ne
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -29,6 +30,9 @@ SIMILARITY = 0.8
 PART = 2000
 PART_BYTES = 32 << 20
 
+#: A line's sketch has its number of words and, for so many sets of words, whether the line has an odd number of them.
+SKETCH_BITS = 512
+
 _LINES = "doc long, doc_id long, at int, line long, bits long"
 
 #: For each byte, a number whose eight bytes are the byte's bits: such numbers add up to eight counts at once.
@@ -146,17 +150,61 @@ def _with_texts(docs: DataFrame, lines: DataFrame, near: DataFrame) -> DataFrame
     return found.select("near.line", "near.component", "near.bits", text).dropDuplicates(["line"])
 
 
+def sketch(text: bytes) -> bytes:
+    """The number of words of a line and the parities of its words, as 64-bit numbers."""
+    words = LETTERS_AND_DIGITS(text)
+    odd = np.bincount(np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)) % SKETCH_BITS, minlength=SKETCH_BITS) % 2
+    return np.uint64(len(words)).tobytes() + np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Which pairs of sketches may belong to similar lines: an edit changes two parities at most, and the length by one."""
+    one, other = a[:, 0].astype(np.int64), b[:, 0].astype(np.int64)
+    most = ((1 - similarity) * np.maximum(one, other) + 1e-9).astype(np.int64)
+    odd = np.bitwise_count(a[:, 1:] ^ b[:, 1:]).sum(axis=1, dtype=np.int64)
+    return (abs(one - other) <= most) & (odd <= 2 * most)
+
+
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, size=SMALL_BATCH_BYTES):
+        sketches = pa.array(map(sketch, batch.column("text").to_pylist()), pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], sketches], names=["component", "bits", "node", "sketch"])
+
+
+def _blocks(radius: int) -> Column:
+    """Numbers for the blocks of ``bits``, of which two fingerprints within the radius share at least one."""
+    size = 64 // (radius + 1)
+    return F.array(*[F.shiftrightunsigned("bits", k * size).bitwiseAND((1 << size) - 1) * (radius + 1) + k for k in range(radius + 1)])
+
+
+def _in_groups(texts: DataFrame, radius: int, similarity: float) -> DataFrame:
+    """``texts`` with the number of ``parts`` to compare each group in, after large groups were taken apart.
+
+    Near SimHashes alone chain lines of everyday words into groups that outgrow
+    the table.  In a large group only lines whose sketches allow a similarity stay
+    together, and lines without any such partner drop out.
+    """
+    parts = F.ceil(F.greatest(F.count("*") / PART, F.sum(F.length("text")) / PART_BYTES)).cast("int").alias("parts")
+    sizes = stored(texts.groupBy("component").agg(parts), "near-line-groups")
+    sized = texts.join(small_or_shuffled(sizes), "component")
+    large = sized.where("parts > 1").select("component", "bits", "line", "text")
+    sketched = stored(large.mapInArrow(_sketched, "component long, bits long, node long, sketch binary"), "line-sketches")
+    tiles = sketched.select("component", F.explode(_blocks(radius)).alias("block"), "bits", "node", "sketch")
+    tiles = tiles.select(F.xxhash64("component", "block").alias("tile"), F.lit(True).alias("own"), "bits", "node", "sketch")
+    links = near_links(tiles, radius, partial(may_be_similar, similarity=similarity))
+    groups = stored(connected_components(links).withColumnRenamed("node", "line"), "similar-line-groups")
+    apart = large.drop("component").join(small_or_shuffled(groups), "line")
+    apart = apart.join(apart.groupBy("component").agg(parts), "component")
+    return sized.where("parts = 1").unionByName(apart)
+
+
 def _similar_links(docs: DataFrame, lines: DataFrame, radius: int, similarity: float) -> DataFrame:
     """Links between different ``lines`` (``doc``, ``at``, ``line``, ``bits``) of ``docs`` that are similar."""
     single = stored(lines.groupBy("line").agg(F.first("bits").alias("bits")), "different-lines")
-    size = 64 // (radius + 1)
-    blocks = [F.shiftrightunsigned("bits", k * size).bitwiseAND((1 << size) - 1) * (radius + 1) + k for k in range(radius + 1)]
-    tiles = single.select(F.explode(F.array(*blocks)).alias("tile"), F.lit(True).alias("own"), "bits", F.col("line").alias("node"))
+    tiles = single.select(F.explode(_blocks(radius)).alias("tile"), F.lit(True).alias("own"), "bits", F.col("line").alias("node"))
     near = stored(connected_components(near_links(tiles, radius)).withColumnRenamed("node", "line"), "near-lines")
     texts = stored(_with_texts(docs, lines, near), "near-line-texts")
-    parts = F.ceil(F.greatest(F.count("*") / PART, F.sum(F.length("text")) / PART_BYTES)).cast("int")
-    sized = texts.join(texts.groupBy("component").agg(parts.alias("parts")), "component")
-    sized = sized.withColumn("part", F.pmod(F.xxhash64("line"), F.col("parts")).cast("int"))
+    sized = _in_groups(texts, radius, similarity).withColumn("part", F.pmod(F.xxhash64("line"), F.col("parts")).cast("int"))
     # Every two parts of a group meet once.
     met = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         "component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "line", "bits", "text"
