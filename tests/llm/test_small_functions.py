@@ -25,6 +25,19 @@ def test_edit_distance():
         assert line_dedup.within_edits(a, b, most) == (distance(a, b) <= most)
 
 
+def test_sketches_allow_every_similar_pair():
+    rng = random.Random(3)
+    for _ in range(500):
+        a = [rng.choice("abcdefghij") * rng.randint(1, 3) for _ in range(rng.randint(1, 60))]
+        b = list(a)
+        for _ in range(rng.randint(0, len(a) // 3)):
+            at = rng.randrange(len(b) + 1)
+            b[at : at + rng.randint(0, 1)] = ["new"] * rng.randint(0, 1)
+        one, other = (np.frombuffer(line_dedup.sketch(" ".join(x).encode()), np.uint64)[None] for x in (a, b))
+        if line_dedup.within_edits(a, b, int(0.2 * max(len(a), len(b)) + 1e-9)):
+            assert line_dedup.may_be_similar(one, other, 0.8).all()
+
+
 def test_maximal_runs():
     def runs(x, a, b):
         best = max(((sum(x[i:j]), i - j, i, j) for i in range(a, b) for j in range(i + 1, b + 1)), default=(0,))
