@@ -43,6 +43,22 @@ def test_replace_mode_keeps_only_the_last_batch_per_partition(spark, scratch):
     assert ids(lake) == [3, 4, 5, 7]
 
 
+def test_one_job_lists_many_days_of_many_pairs(spark, scratch):
+    batch(spark, 1, {1}).drop("year", "month", "day", "symbol").coalesce(1).write.parquet(f"{scratch}/one")
+    part = next(Path(f"{scratch}/one").glob("part-*"))
+    for day in range(40):
+        for pair in range(40):
+            folder = Path(f"{scratch}/lake/year=2024/month={day // 20 + 1}/day={day % 20 + 1}/symbol=P{pair}")
+            folder.mkdir(parents=True)
+            shutil.copy(part, folder)
+    spark.sparkContext.setJobGroup("listing", "")
+    stored = TradeLake(spark, f"{scratch}/lake").read()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
+    spark.sparkContext.setJobGroup("", "")
+    assert len(jobs) == 1
+    assert stored.where("month = 2 and symbol = 'P7'").count() == 20
+
+
 def test_merge_mode_keeps_older_trades(spark, scratch):
     lake = TradeLake(spark, f"{scratch}/lake")
     lake.merge(batch(spark, 1, {1, 2, 3, 7}))

@@ -90,24 +90,29 @@ class TradeLake:
 
     # ------------------------------------------------------------ reading
 
+    def _rows_at(self, path: str) -> DataFrame | None:
+        """The partitioned rows at a path, or None if nothing was written there.
+
+        Folders are named down to the last partition column but one.  Spark then lists
+        them all in one job; from the top it starts a job for every day with many pairs.
+        """
+        above = [f"{k}=*" for k in self.partition_by[:-1]]
+        for folders in (["/".join([path, *above])] if above else []) + [path]:
+            try:
+                return self.spark.read.schema(self.schema).option("basePath", path).parquet(folders)
+            except AnalysisException as e:
+                if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
+                    raise
+        return None
+
     def exists(self) -> bool:
         """Whether anything was written at the lake's path yet."""
-        try:
-            self.spark.read.schema(self.schema).parquet(self.path)
-            return True
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return False
-            raise
+        return self._rows_at(self.path) is not None
 
     def read(self) -> DataFrame:
         """Every stored row; an empty table if nothing was written yet."""
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return self.spark.createDataFrame([], self.schema)
-            raise
+        found = self._rows_at(self.path)
+        return self.spark.createDataFrame([], self.schema) if found is None else found
 
     def read_range(self, symbols: list[str], start: tuple[int, int, int],
                    end: tuple[int, int, int]) -> DataFrame:
@@ -151,8 +156,7 @@ class TradeLake:
             writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static") \
                 .partitionBy(*self.partition_by)
         writer.parquet(path)
-        schema = self.schema if partitioned else df.schema
-        return self.spark.read.schema(schema).parquet(path)
+        return self._rows_at(path) if partitioned else self.spark.read.schema(df.schema).parquet(path)
 
     def partition_list(self, df: DataFrame) -> list[tuple]:
         """Distinct partition values of ``df``: at most one per partition a batch touches."""
@@ -205,15 +209,16 @@ class TradeLake:
         self._apply(last.staged)
         return True
 
-    def _swap_in(self, new_content: DataFrame, touched: DataFrame) -> DataFrame:
+    def _swap_in(self, new_content: DataFrame, touched: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
         """Stage ``new_content`` and ``touched`` completely, then overwrite exactly the touched partitions.
 
-        Returns the staged list of touched partitions.
+        ``ranges`` are the lake's key ranges, if they are known.  Returns the staged list
+        of touched partitions.
         """
         base = self._staging_path()
         touched = self._stage(touched.select(*self.partition_by).distinct(), f"{base}/touched", False)
         staged = self._stage(new_content, f"{base}/rows")
-        others = matching(self.key_ranges(), touched, "left_anti")
+        others = matching(self.key_ranges() if ranges is None else ranges, touched, "left_anti")
         self._stage(others.unionByName(self._ranges_of(staged)), f"{base}/ranges", False)
         self._record(base, "open")
         self._apply(base)
@@ -222,7 +227,7 @@ class TradeLake:
     def _apply(self, base: str) -> None:
         """Bring the staged copy at ``base`` into the lake; doing so again changes nothing."""
         touched = self.spark.read.schema(T.StructType([self.schema[k] for k in self.partition_by])).parquet(f"{base}/touched")
-        staged = self.spark.read.schema(self.schema).parquet(f"{base}/rows")
+        staged = self._rows_at(f"{base}/rows")
         # Partitions left with no rows would be skipped by a dynamic overwrite;
         # each is overwritten with an empty write instead.  There are at most
         # as many as partitions touched by the batches.
@@ -257,9 +262,9 @@ class TradeLake:
         found = self._hidden(KEY_RANGES, self._range_schema())
         return self._ranges_of(self.read()) if found is None else found
 
-    def partitions_for(self, rows: DataFrame) -> list[tuple]:
+    def partitions_for(self, rows: DataFrame, ranges: DataFrame | None = None) -> list[tuple]:
         """The partitions that may hold the keys of ``rows``, by the index of key ranges."""
-        held, asked = self.key_ranges().alias("h"), self._ranges_of(rows).alias("a")
+        held, asked = (self.key_ranges() if ranges is None else ranges).alias("h"), self._ranges_of(rows).alias("a")
         same = [F.col(f"h.{k}").eqNullSafe(F.col(f"a.{k}")) for k in self.partition_by if k in self.key]
         overlap = (F.col("h.low") <= F.col("a.high")) & (F.col("a.low") <= F.col("h.high"))
         meet = F.coalesce(overlap, F.lit(False)) | (F.col("h.nulls") & F.col("a.nulls"))
@@ -298,22 +303,24 @@ class TradeLake:
                 F.max_by(value, F.struct(*order_cols)).alias("_r")).select("_r.*")
         else:
             incoming = batch_rows.select(*self.columns).dropDuplicates(self.key)
-        if not self.exists():
+        lake = self._rows_at(self.path)
+        if lake is None:
             # Nothing stored yet: the deduplicated batch is the whole new lake.
             self.write_all(incoming)
             if changed_days is not None:
                 self._stage(incoming.select("symbol", utc_date("time").alias("trade_date")).distinct(),
                             changed_days, False)
             return self.read().select(*self.partition_by).distinct()
-        self.recover()
+        if self.recover():
+            lake = self.read()
         # The batch side is small next to the lake and feeds several steps, so
         # it is materialised once: incoming rows and the lake rows they match.
         # Only partitions that may hold the batch's keys are searched, and only
         # the partitions that change are read again for the rewrite.
         base = self._staging_path()
         incoming = self._stage(incoming, f"{base}/incoming", False)
-        lake = self.read()
-        search = lake.where(self.in_partitions(self.partitions_for(incoming)))
+        ranges = self._stage(self.key_ranges(), f"{base}/key-ranges", False)
+        search = lake.where(self.in_partitions(self.partitions_for(incoming, ranges)))
         matched = self._stage(matching(search, incoming.select(*self.key), "left_semi"), f"{base}/matched", False)
         if version:
             newest = matched.groupBy(*self.key).agg(F.max(version).alias("_stored"))
@@ -335,7 +342,7 @@ class TradeLake:
             return self._partition_frame([])
         kept = matching(lake.where(self.in_partitions(touched)), keys, "left_anti")
         return self._swap_in(kept.unionByName(winners.select(*self.columns)),
-                             self._partition_frame(touched))
+                             self._partition_frame(touched), ranges)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
         """Replace every stored row of the given groups with ``rows``.
