@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from tests.fixtures import ts
 from tests.helpers import assert_same_rows
 from tickflow.operators import candles, settings, trades
 from tickflow.plans import jobs, tables
@@ -65,3 +69,13 @@ def test_feed_source_reads_enabled_pairs_once_per_batch(spark, sf_small):
     landed = tables.landed_responses(spark, sf_small)
     landed = landed.where(landed.symbol.isin(pairs)).dropDuplicates(["batch_id"])
     assert_same_rows(got, landed.select("batch_id", "symbol", "requested_at", "status", "body").collect())
+
+
+def test_feed_reads_few_bodies_at_a_time(tmp_path):
+    rows = [{"batch_id": i // 2, "symbol": "AB"[i % 4 // 2], "requested_at": ts("2024-05-01 00:00:00.0"), "status": 200, "body": "[]"}
+            for i in range(1000)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "responses.parquet")
+    reader = feed.TradeFeedReader({"replay_path": str(tmp_path / "responses.parquet"), "symbols": '["A"]'})
+    found = list(reader.read(feed.PairPartition("A")))
+    assert max(b.num_rows for b in found) <= feed.ROWS_AT_ONCE
+    assert [i for b in found for i in b.column("batch_id").to_pylist()] == list(range(0, 500, 2))
