@@ -15,6 +15,7 @@ from tests.helpers import assert_same_rows
 from tickflow.plans.warehouse import Warehouse
 from tickflow.schemas import LAKE_STORED
 from tickflow.sources import csv_lake
+from tickflow.sources import lake as lake_module
 from tickflow.sources.lake import TradeLake, batch_rows_as_lake_rows
 
 BATCH_SCHEMA = ("batch_id long, pos int, symbol string, id long, price double, qty double, "
@@ -275,3 +276,22 @@ def test_merge_opens_only_partitions_that_may_hold_its_keys(spark, scratch):
             Path(file).with_name(f".{Path(file).name}.crc").unlink()
     lake.merge(batch)
     assert sorted((r.id, r.price) for r in lake.read().where("day = 26 and symbol = 'AAA-BBB'").collect()) == [(20, 1.0), (21, 5.0), (22, 5.0)]
+
+
+def test_merge_does_not_broadcast_many_keys(spark, scratch, monkeypatch):
+    joins = []
+    matching = lake_module.matching
+
+    def noted(rows, keys, how):
+        joined = matching(rows, keys, how)
+        if "id" in keys.columns:
+            joins.append(joined._jdf.queryExecution().executedPlan().toString())
+        return joined
+
+    monkeypatch.setattr(lake_module, "FEW_ROWS", 1, raising=False)
+    monkeypatch.setattr(lake_module, "matching", noted)
+    lake = TradeLake(spark, f"{scratch}/lake")
+    lake.merge(batch(spark, 1, {1, 2, 3, 4}))
+    lake.merge(batch(spark, 2, {3, 4, 5}, 1.0))
+    assert ids(lake) == [1, 2, 3, 4, 5]
+    assert joins and not any("BroadcastHashJoin" in plan for plan in joins)
