@@ -295,3 +295,15 @@ def test_merge_does_not_broadcast_many_keys(spark, scratch, monkeypatch):
     lake.merge(batch(spark, 2, {3, 4, 5}, 1.0))
     assert ids(lake) == [1, 2, 3, 4, 5]
     assert joins and not any("BroadcastHashJoin" in plan for plan in joins)
+
+
+def test_rewritten_partitions_are_staged_in_few_files(spark, scratch):
+    lake = TradeLake(spark, f"{scratch}/lake")
+    rows = batch(spark, 1, {1}).drop("day").crossJoin(spark.range(1, 25).selectExpr("cast(id as int) as day"))
+    lake.write_all(rows.select(*lake.columns).coalesce(1))
+    staged = []
+    lake._apply, apply = lambda base: (staged.append(base), apply(base)), lake._apply
+    lake.write_all(rows.select(*lake.columns).coalesce(1))
+    files = list(Path(staged[0].removeprefix("file:")).glob("rows/**/*.parquet"))
+    assert len([f for f in files if f.is_file()]) == 1
+    assert lake.read().count() == 24

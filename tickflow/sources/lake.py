@@ -161,14 +161,10 @@ class TradeLake:
     def _staging_path(self) -> str:
         return f"{run_dir(self.spark, 'lake-staging')}/{uuid.uuid4().hex[:8]}"
 
-    def _stage(self, df: DataFrame, path: str, partitioned: bool = True) -> DataFrame:
-        writer = df.write.mode("overwrite")
-        if partitioned:
-            df = self._prepare(df)
-            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static") \
-                .partitionBy(*self.partition_by)
-        writer.parquet(path)
-        return self._rows_at(path) if partitioned else self.spark.read.schema(df.schema).parquet(path)
+    def _stage(self, df: DataFrame, path: str) -> DataFrame:
+        """Write a table to a few files, whatever the number of partitions, and read it back."""
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def partition_list(self, df: DataFrame) -> list[tuple]:
         """Distinct partition values of ``df``: at most one per partition a batch touches."""
@@ -228,10 +224,10 @@ class TradeLake:
         of touched partitions.
         """
         base = self._staging_path()
-        touched = self._stage(touched.select(*self.partition_by).distinct(), f"{base}/touched", False)
-        staged = self._stage(new_content, f"{base}/rows")
+        touched = self._stage(touched.select(*self.partition_by).distinct(), f"{base}/touched")
+        staged = self._stage(new_content.select(*self.columns), f"{base}/rows")
         others = matching(self.key_ranges() if ranges is None else ranges, touched, "left_anti")
-        self._stage(others.unionByName(self._ranges_of(staged)), f"{base}/ranges", False)
+        self._stage(others.unionByName(self._ranges_of(staged)), f"{base}/ranges")
         self._record(base, "open")
         self._apply(base)
         return touched
@@ -239,12 +235,14 @@ class TradeLake:
     def _apply(self, base: str) -> None:
         """Bring the staged copy at ``base`` into the lake; doing so again changes nothing."""
         touched = self.spark.read.schema(T.StructType([self.schema[k] for k in self.partition_by])).parquet(f"{base}/touched")
-        staged = self._rows_at(f"{base}/rows")
+        staged = self.spark.read.schema(self.schema).parquet(f"{base}/rows")
         # Partitions left with no rows would be skipped by a dynamic overwrite;
         # each is overwritten with an empty write instead.  There are at most
         # as many as partitions touched by the batches.
         emptied = matching(touched, staged.select(*self.partition_by).distinct(), "left_anti")
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        # Tasks move their own files to the folder from which whole partitions are swapped in.
+        self._prepare(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .option("mapreduce.fileoutputcommitter.algorithm.version", "2") \
             .partitionBy(*self.partition_by).parquet(self.path)
         data_schema = T.StructType([f for f in self.schema.fields if f.name not in self.partition_by])
         for row in emptied.toLocalIterator():
@@ -321,7 +319,7 @@ class TradeLake:
             self.write_all(incoming)
             if changed_days is not None:
                 self._stage(incoming.select("symbol", utc_date("time").alias("trade_date")).distinct(),
-                            changed_days, False)
+                            changed_days)
             return self.read().select(*self.partition_by).distinct()
         if self.recover():
             lake = self.read()
@@ -330,11 +328,11 @@ class TradeLake:
         # Only partitions that may hold the batch's keys are searched, and only
         # the partitions that change are read again for the rewrite.
         base = self._staging_path()
-        incoming = few_or_shuffled(self._stage(incoming, f"{base}/incoming", False))
-        ranges = self._stage(self.key_ranges(), f"{base}/key-ranges", False)
+        incoming = few_or_shuffled(self._stage(incoming, f"{base}/incoming"))
+        ranges = self._stage(self.key_ranges(), f"{base}/key-ranges")
         search = lake.where(self.in_partitions(self.partitions_for(incoming, ranges)))
         matched = few_or_shuffled(
-            self._stage(matching(search, incoming.select(*self.key), "left_semi"), f"{base}/matched", False))
+            self._stage(matching(search, incoming.select(*self.key), "left_semi"), f"{base}/matched"))
         if version:
             newest = matched.groupBy(*self.key).agg(F.max(version).alias("_stored"))
             i, m = incoming.alias("i"), newest.alias("m")
@@ -342,11 +340,11 @@ class TradeLake:
             winners = i.join(m, [*same, F.col("m._stored") >= F.col(f"i.{version}")], "left_anti")
         else:
             winners = matching(incoming, matched.select(*self.columns), "left_anti")
-        winners = few_or_shuffled(self._stage(winners, f"{base}/winners", False))
+        winners = few_or_shuffled(self._stage(winners, f"{base}/winners"))
         if changed_days is not None:
             days = incoming.select("symbol", utc_date("time").alias("trade_date")).unionByName(
                 matched.select("symbol", utc_date("time").alias("trade_date"))).distinct()
-            self._stage(days, changed_days, False)
+            self._stage(days, changed_days)
         keys = winners.select(*self.key)
         left = matching(matched, keys, "left_semi")
         touched = self.partition_list(
