@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 
 import numpy as np
 
@@ -121,3 +123,17 @@ def test_long_texts_have_the_fingerprint_of_all_their_shingles(monkeypatch):
     monkeypatch.setattr(simhash, "_STEP", 7)
     assert simhash.fingerprint(text, 3) == whole
     assert simhash.fingerprint(None, 3) == simhash.fingerprint(b" \n", 3) == 0
+
+
+def test_languages_are_told_about_as_fast_as_words_are_found():
+    model = language_id.LanguageModel(["en"], {}, {})
+    assert next(model.judge(["one² ½ two"]))["score"] == 1.0
+    text = "word " * 200_000
+
+    def seconds(work):
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    found = min(seconds(lambda: re.findall(r"[^\W\d_]+", text)) for _ in range(3))
+    assert min(seconds(lambda: list(model.judge([text]))) for _ in range(3)) < 12 * found

@@ -49,8 +49,9 @@ SCRIPTS = {
 }
 
 # Regular expressions count signs such as a raised two or a half as parts of words.
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-_WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
+_NUMBER_SIGNS = {c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha()}
+_AS_SPACES = str.maketrans(dict.fromkeys(_NUMBER_SIGNS, " "))
+_WORD = re.compile(r"[^\W\d_]+")
 _SPAN = "struct<lang: string, at: int, to: int>"
 _RESULT = f"struct<lang: string, score: double, spans: array<{_SPAN}>>"
 _ARROW = pa.struct([
@@ -73,6 +74,11 @@ def trigrams(word: str) -> list[str]:
     return list(found) if len(edged) < 100 else sorted(set(found))
 
 
+def _without_signs(text: str) -> str:
+    """The text with spaces for number signs; excluding them in the expression instead would look through all for every letter."""
+    return text if _NUMBER_SIGNS.isdisjoint(text) else text.translate(_AS_SPACES)
+
+
 @dataclass
 class LanguageModel:
     """Logarithmic shares of trigrams by language, and the languages of each script."""
@@ -111,7 +117,7 @@ class LanguageModel:
         return np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
 
     def judge(self, batch: list[str | None]) -> Iterator[dict]:
-        found = [_WORD.findall((t or "").lower()) if self.langs else [] for t in batch]
+        found = [_WORD.findall(_without_signs((t or "").lower())) if self.langs else [] for t in batch]
         index = self.word_scores(list(chain.from_iterable(found)))
         at = 0
         for text, words in zip(batch, found):
@@ -129,7 +135,7 @@ class LanguageModel:
         starts = np.flatnonzero(np.r_[True, path[1:] != path[:-1]])
         if len(starts) == 1:
             return [{"lang": self.langs[path[0]], "at": 0, "to": len(text)}]
-        places = [m.start() for m in _WORD.finditer(text)]
+        places = [m.start() for m in _WORD.finditer(_without_signs(text))]
         cuts = [0, *(places[min(i, len(places) - 1)] for i in starts[1:].tolist()), len(text)]
         return [{"lang": self.langs[path[i]], "at": a, "to": b} for i, a, b in zip(starts.tolist(), cuts, cuts[1:])]
 
@@ -165,7 +171,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
             own = counts.setdefault(lang, Counter())
-            for word, n in Counter(_WORD.findall((text or "").lower())).items():
+            for word, n in Counter(_WORD.findall(_without_signs((text or "").lower()))).items():
                 own[f" {script(word[0])}"] += n
                 for t in trigrams(word):
                     own[t] += n
