@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
+import subprocess
+import sys
 from itertools import accumulate
 
 import numpy as np
@@ -111,3 +114,17 @@ def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert pieces.document_tokens(spark, str(tmp_path)).count() == 0
     assert alignment.document_alignment(spark, str(tmp_path)).count() == 0
+
+
+def test_alignment_starts_no_threads_of_its_own():
+    # A fresh process, as threads last once any tokenizer started them.
+    code = """
+import os
+from tickflow.llm import alignment, pieces
+aligner = alignment.Aligner(alignment.byte_tokenizer(), pieces.piece_model())
+before = len(os.listdir("/proc/self/task"))
+found = aligner([f"word{i} of many" for i in range(1000)])
+print(len(found), len(os.listdir("/proc/self/task")) - before)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    assert subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, check=True).stdout.split() == ["1000", "0"]

@@ -13,7 +13,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -23,15 +23,18 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tickflow.llm.pieces import SPACE, packed, piece_model
+from tickflow.llm.pieces import SPACE, piece_model
 from tickflow.llm.tables import slices, stored, table
 
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: A worker remembers so many chunks of text, those that it meets first, up to a length in characters.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 LONGEST = 64
 
+#: So many new chunks are tokenized at once.
+LOT = 10_000
+
 #: Groups take several times the room of their text, so texts are aligned in small lots.
 SLICE_BYTES = 1 << 20
 
@@ -57,6 +60,7 @@ def _gallop(short: Sequence[int], long: Sequence[int]) -> list[tuple[int, int]]:
             break
         if long[low] == end:
             found.append((i, low))
+            low += 1
     return found
 
 
@@ -65,17 +69,29 @@ def byte_tokenizer(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER_FILE)).read_text()
 
 
+def _laid_out(ids: list[list[int]], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids in one row, and how many ids and bytes each list has."""
+    counts = np.fromiter(map(len, ids), np.int64, len(ids))
+    row = np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum()))
+    return row, counts, np.diff(np.r_[0, np.cumsum(lengths[row])][np.r_[0, np.cumsum(counts)]])
+
+
 class Aligner:
     """Aligns a byte-level tokenizer (a) with a SentencePiece model (b)."""
 
     def __init__(self, definition: str, model: bytes):
+        # Spark runs a task on each core; threads of the tokenizer's own would only add memory and waiting.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a, self.b = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
         self.a.encode_special_tokens = True
         # Byte-level tokens are written with one character for each byte.
         names = {i: name for name, i in self.a.get_vocab().items()}
-        self.length_a = [len(names.get(i, "")) for i in range(max(names) + 1)]
-        self.length_b = [1 if self.b.is_byte(i) else len(self.b.id_to_piece(i).replace(SPACE, " ").encode()) for i in range(len(self.b))]
-        self.digits = list(map(str, range(max(len(self.length_a), len(self.length_b)))))
+        self.length_a = np.array([len(names.get(i, "")) for i in range(max(names) + 1)])
+        self.length_b = np.array(
+            [1 if self.b.is_byte(i) else len(self.b.id_to_piece(i).replace(SPACE, " ").encode()) for i in range(len(self.b))]
+        )
+        ids = range(max(len(self.length_a), len(self.length_b)))
+        self.written = np.array([[f"{i}{sign}" for i in ids] for sign in ",|;"], object)
         # Chunks are encoded after a line end, which must leave the pieces behind it as they are.
         self.lead = self.b.encode("\n")
         if any("\n" in p or SPACE in p.lstrip(SPACE) for p in map(self.b.id_to_piece, range(len(self.b)))):
@@ -83,39 +99,51 @@ class Aligner:
         self.known: dict[str, tuple[int, int, str, bytes] | None] = {}
 
     def _learn(self, chunks: list[str]) -> None:
-        """Numbers of tokens, the groups as text, and the linked ids of each chunk; None if a tokenizer changes it."""
-        encoded = self.a.encode_batch_fast(chunks, add_special_tokens=False), self.b.encode(["\n" + c for c in chunks], num_threads=1)
-        digits, lead = self.digits, len(self.lead)
-        for chunk, left, right in zip(chunks, *encoded):
-            left, right = left.ids, right[lead:]
-            ends_a = list(accumulate(map(self.length_a.__getitem__, left)))
-            ends_b = list(accumulate(map(self.length_b.__getitem__, right)))
-            if not ends_a[-1] == ends_b[-1] == len(chunk.encode()):
-                self.known[chunk] = None
-                continue
-            names_a, names_b = [digits[i] for i in left], [digits[i] for i in right]
-            groups, links, i, j = [], [], 0, 0
-            for last_a, last_b in shared_ends(ends_a, ends_b):
-                links += left[last_a], right[last_b]
-                last_a, last_b = last_a + 1, last_b + 1
-                groups.append(",".join(names_a[i:last_a]) + "|" + ",".join(names_b[j:last_b]))
-                i, j = last_a, last_b
-            self.known[chunk] = len(left), len(right), ";".join(groups), packed(links)
-
-    def __call__(self, text: str | None) -> tuple[int, int, str, bytes]:
-        """The same for a whole text with a space before it; empty if a tokenizer changes it."""
-        if not text or self.b.normalize(text).replace(SPACE, " ") != " " + text:
-            return 0, 0, "", b""
-        chunks = _CHUNKS.findall(" " + text)
-        new = list(set(chunks).difference(self.known))
-        self._learn(new)
-        found = [self.known[c] for c in chunks]
+        """Numbers of tokens, the groups, each with ``;`` behind it, and the linked ids of each chunk; None if a tokenizer changes it."""
+        lead = len(self.lead)
+        left = [e.ids for e in self.a.encode_batch_fast(chunks, add_special_tokens=False)]
+        right = [ids[lead:] for ids in self.b.encode(["\n" + c for c in chunks], num_threads=1)]
+        (a, n_a, size_a), (b, n_b, size_b) = _laid_out(left, self.length_a), _laid_out(right, self.length_b)
+        same = (size_a == size_b) & (size_a == np.fromiter((len(c.encode()) for c in chunks), np.int64, len(chunks)))
+        if not same.all():
+            self.known.update((c, None) for c, ok in zip(chunks, same.tolist()) if not ok)
+            chunks = list(compress(chunks, same.tolist()))
+            a, b, n_a, n_b, size_a = a[np.repeat(same, n_a)], b[np.repeat(same, n_b)], n_a[same], n_b[same], size_a[same]
+        # The chunks are aligned as one text; tokens of both sides end with each of them.
+        shared = shared_ends(np.cumsum(self.length_a[a]).tolist(), np.cumsum(self.length_b[b]).tolist())
+        last_a, last_b = np.array(shared, np.int64).reshape(-1, 2).T
+        links = np.stack([a[last_a], b[last_b]], axis=1).astype("<i4").tobytes()
+        # Each group's tokens of a stand before those of b, each id with the sign that follows it.
+        signs_a, signs_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        signs_a[last_a], signs_b[last_b] = 1, 2
+        before_a = np.repeat(np.r_[0, last_b + 1][:-1], np.diff(last_a, prepend=-1))
+        before_b = np.repeat(last_a + 1, np.diff(last_b, prepend=-1))
+        written = np.empty(len(a) + len(b), object)
+        written[np.arange(len(a)) + before_a] = self.written[signs_a, a]
+        written[np.arange(len(b)) + before_b] = self.written[signs_b, b]
+        written, at, link = written.tolist(), 0, 0
+        for chunk, x, y, end in zip(chunks, n_a.tolist(), n_b.tolist(), (8 * np.searchsorted(last_a, np.cumsum(n_a))).tolist()):
+            self.known[chunk] = x, y, "".join(written[at : at + x + y]), links[link:end]
+            at, link = at + x + y, end
+
+    def __call__(self, texts: list[str | None]) -> list[tuple[int, int, str, bytes]]:
+        """Numbers of tokens, groups and linked ids of whole texts with a space before each; empty for those that a tokenizer changes."""
+        kept = [bool(t) and self.b.normalize(t).replace(SPACE, " ") == " " + t for t in texts]
+        cut = [_CHUNKS.findall(" " + t) if ok else [] for t, ok in zip(texts, kept)]
+        new = list(set(chain.from_iterable(cut)).difference(self.known))
+        for at in range(0, len(new), LOT):
+            self._learn(new[at : at + LOT])
+        aligned = []
+        for chunks in cut:
+            found = [self.known[c] for c in chunks]
+            if not found or None in found:
+                aligned.append((0, 0, "", b""))
+            else:
+                a, b, groups, links = zip(*found)
+                aligned.append((sum(a), sum(b), "".join(groups)[:-1], b"".join(links)))
         for chunk in new if len(self.known) > REMEMBERED else [c for c in new if len(c) > LONGEST]:
             del self.known[chunk]
-        if None in found:
-            return 0, 0, "", b""
-        a, b, groups, links = zip(*found)
-        return sum(a), sum(b), ";".join(groups), b"".join(links)
+        return aligned
 
 
 @lru_cache(maxsize=1)
@@ -136,8 +164,7 @@ def align(docs: DataFrame, definition: str, model: bytes, key: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=SLICE_BYTES):
-            found = [_aligner(definition, model)(t) for t in batch.column("text").to_pylist()]
-            a, b, groups, links = zip(*found)
+            a, b, groups, links = zip(*_aligner(definition, model)(batch.column("text").to_pylist()))
             ends = np.cumsum([0, *(len(x) // 8 for x in links)]).astype(np.int32)
             ids = np.frombuffer(b"".join(links), np.int32).reshape(-1, 2)
             last = [pa.ListArray.from_arrays(pa.array(ends), pa.array(side)) for side in ids.T]
